@@ -1,0 +1,247 @@
+"""Reference SQL (DuckDB dialect) stating what the core queries return.
+
+Each constant is an independent statement of a query's result over the
+same tables registered as views under their names. JSON is read with
+DuckDB's own parser; the last value of a repeated key is taken by zipping
+the object's keys with its values. Tests compare the Spark queries with
+these statements.
+"""
+
+from __future__ import annotations
+
+
+def _last_text(field: str) -> str:
+    """Text of the last value of ``field`` in the zipped key/value list ``kvs``."""
+    j = f"list_last(list_filter(kvs, lambda p: p[1] = '{field}'))[2]"
+    return (f"CASE json_type({j}) WHEN 'VARCHAR' THEN {j}->>'$' WHEN 'NULL' THEN NULL "
+            f"ELSE CAST({j} AS VARCHAR) END")
+
+
+_KVS = ("CASE WHEN json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT' "
+        "THEN list_zip(json_keys(value), json_extract(value, '$.*')) END")
+
+_VALID_TIME = ("CASE WHEN regexp_full_match(unix_time, '[0-9]+') "
+               "AND length(ltrim(unix_time, '0')) <= 12 "
+               "AND TRY_CAST(unix_time AS BIGINT) <= 253402300799 "
+               "THEN TRY_CAST(unix_time AS BIGINT) END")
+
+# Lines with their fields, event time and first reject reason.
+LINES_CTE = f"""
+kv AS (SELECT source_file, line_no, value, arrived_at, {_KVS} AS kvs FROM raw_lines),
+fl AS (SELECT *, kvs IS NOT NULL AS is_object,
+              {_last_text('unix_time')} AS unix_time, {_last_text('category_id')} AS category_id,
+              {_last_text('ip')} AS ip, {_last_text('type')} AS type FROM kv),
+ft AS (SELECT *, {_VALID_TIME} AS event_time FROM fl),
+cl AS (SELECT *, CASE WHEN NOT is_object THEN 'malformed_json'
+                      WHEN unix_time IS NULL THEN 'missing_time'
+                      WHEN event_time IS NULL THEN 'bad_time'
+                      WHEN type IS NULL THEN 'missing_type'
+                      WHEN type NOT IN ('click', 'view') THEN 'unknown_type'
+                      WHEN ip IS NULL THEN 'missing_ip'
+                      WHEN category_id IS NULL THEN 'missing_category' END AS reject_reason FROM ft)
+"""
+
+DEAD_LETTERS_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, reject_reason, value AS raw FROM cl WHERE reject_reason IS NOT NULL
+"""
+
+ROUTED_LINES_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no,
+       CASE WHEN reject_reason IS NULL THEN (CASE type WHEN 'click' THEN 'clicks' ELSE 'views' END)
+            ELSE 'nonvalid' END AS topic,
+       CASE WHEN reject_reason IS NULL THEN ip END AS ip,
+       CASE WHEN reject_reason IS NULL THEN event_time END AS event_time,
+       reject_reason,
+       CASE WHEN reject_reason IS NOT NULL THEN value END AS raw
+FROM cl
+"""
+
+PARSED_LINES_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, is_object, unix_time, category_id, ip, type, value AS raw FROM cl
+"""
+
+TYPE_ROUTES_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no,
+       CASE WHEN type = 'view' THEN 'views' WHEN type = 'click' THEN 'clicks' ELSE 'nonvalid' END AS topic
+FROM cl
+"""
+
+TIME_HEADERS_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, unix_time AS timestamp, event_time,
+       CASE WHEN unix_time IS NULL THEN 'missing' WHEN event_time IS NULL THEN 'bad' ELSE 'ok' END
+         AS time_status
+FROM cl WHERE is_object
+"""
+
+FILE_QUALITY_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, count(*) AS n_lines,
+       count(*) FILTER (WHERE reject_reason IS NULL AND type = 'click') AS n_clicks,
+       count(*) FILTER (WHERE reject_reason IS NULL AND type = 'view') AS n_views,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) AS n_nonvalid,
+       count(*) FILTER (WHERE reject_reason = 'malformed_json') AS malformed_json,
+       count(*) FILTER (WHERE reject_reason = 'missing_time') AS missing_time,
+       count(*) FILTER (WHERE reject_reason = 'bad_time') AS bad_time,
+       count(*) FILTER (WHERE reject_reason = 'missing_type') AS missing_type,
+       count(*) FILTER (WHERE reject_reason = 'unknown_type') AS unknown_type,
+       count(*) FILTER (WHERE reject_reason = 'missing_ip') AS missing_ip,
+       count(*) FILTER (WHERE reject_reason = 'missing_category') AS missing_category
+FROM cl GROUP BY source_file
+"""
+
+REJECTS_BY_HOUR_SQL = f"""
+WITH {LINES_CTE}
+SELECT CAST(floor(epoch(arrived_at) / 3600) * 3600 AS BIGINT) AS hour, reject_reason,
+       count(*) AS n_lines, count(DISTINCT value) AS n_distinct_raw
+FROM cl WHERE reject_reason IS NOT NULL GROUP BY ALL
+"""
+
+LATENESS_BY_HOUR_SQL = f"""
+WITH {LINES_CTE},
+ev AS (SELECT CAST(floor(epoch(arrived_at)) AS BIGINT) AS arrival, event_time FROM cl
+       WHERE reject_reason IS NULL)
+SELECT CAST(floor(arrival / 3600) * 3600 AS BIGINT) AS hour, count(*) AS n_events,
+       count(*) FILTER (WHERE arrival - event_time > 10) AS n_over_10s,
+       count(*) FILTER (WHERE arrival - event_time > 600) AS n_over_600s,
+       count(*) FILTER (WHERE arrival - event_time < 0) AS n_early,
+       max(arrival - event_time) AS max_lateness
+FROM ev GROUP BY 1
+"""
+
+# Valid topic records as events, with the event-time or arrival-time clock.
+_RECORD_CATEGORY = _last_text("category_id")
+
+
+def _topic_events_cte(clock: str = "event") -> str:
+    header = ("TRY(decode(list_last(list_filter(headers, lambda h: h.key = 'timestamp')).value))")
+    time_text = f"{header}"
+    if clock == "event":
+        t = (f"CASE WHEN regexp_full_match({time_text}, '[0-9]+') "
+             f"AND length(ltrim({time_text}, '0')) <= 12 "
+             f"AND TRY_CAST({time_text} AS BIGINT) <= 253402300799 "
+             f"THEN TRY_CAST({time_text} AS BIGINT) END")
+    else:
+        t = "CAST(floor(epoch_us(\"timestamp\") / 1000000) AS BIGINT)"
+    return f"""
+rk AS (SELECT topic, key, headers, "timestamp", {_KVS} AS kvs FROM topic_records),
+re AS (SELECT key AS ip, topic, {_RECORD_CATEGORY} AS category_id, {t} AS t FROM rk),
+ev AS (SELECT * FROM re WHERE ip IS NOT NULL AND category_id IS NOT NULL AND t IS NOT NULL)
+"""
+
+
+def _profiles_sql(window_s: int, slide_s: int, max_events: int, max_categories: int,
+                  max_ctr: float, zero_views: float, clock: str = "event", events_cte: str | None = None) -> str:
+    n = -(-window_s // slide_s)
+    cte = events_cte if events_cte is not None else _topic_events_cte(clock)
+    return f"""
+WITH {cte},
+wx AS (SELECT ev.*, CAST(floor(t / {slide_s}) * {slide_s} - i * {slide_s} AS BIGINT) AS window_start
+       FROM ev, range({n}) r(i)),
+wp AS (SELECT ip, window_start, window_start + {window_s} AS window_end,
+              count(*) FILTER (WHERE topic = 'clicks') AS clicks,
+              count(*) FILTER (WHERE topic = 'views') AS views,
+              count(DISTINCT category_id) AS n_categories,
+              string_agg(DISTINCT category_id, ',' ORDER BY category_id) AS categories
+       FROM wx WHERE window_start > t - {window_s} GROUP BY ip, window_start),
+sc AS (SELECT ip, window_start, window_end, CAST(clicks AS BIGINT) AS clicks, CAST(views AS BIGINT) AS views,
+              CAST(clicks + views AS BIGINT) AS n_events, CAST(n_categories AS BIGINT) AS n_categories,
+              CAST(clicks AS DOUBLE) / CASE WHEN views > 0 THEN CAST(views AS DOUBLE)
+                                            ELSE CAST({zero_views} AS DOUBLE) END AS ctr,
+              categories FROM wp),
+pr AS (SELECT *, CASE WHEN n_events > {max_events} THEN 'rate'
+                      WHEN n_categories > {max_categories} THEN 'categories'
+                      WHEN ctr > CAST({max_ctr} AS DOUBLE) THEN 'ratio' END AS first_rule FROM sc)
+"""
+
+
+_FLAGSHIP_COLS = "ip, window_start, window_end, clicks, views, n_events, n_categories, ctr, first_rule"
+
+BOT_WINDOWS_SQL = _profiles_sql(6, 1, 1000, 5, 3.0, 0.5) + f"SELECT {_FLAGSHIP_COLS} FROM pr WHERE first_rule IS NOT NULL"
+ALL_VERDICTS_SQL = _profiles_sql(6, 1, 1000, 5, 3.0, 0.5) + f"SELECT {_FLAGSHIP_COLS}, first_rule IS NOT NULL AS is_bot FROM pr"
+WINDOW_CATEGORY_SETS_SQL = _profiles_sql(6, 1, 1000, 5, 3.0, 0.5) + "SELECT ip, window_end, categories FROM pr"
+WINDOW_COUNTS_SQL = _profiles_sql(6, 1, 1000, 5, 3.0, 0.5) + "SELECT ip, window_start, window_end, clicks, views FROM pr"
+WINDOW_RATIOS_SQL = _profiles_sql(6, 1, 1000, 5, 3.0, 0.5) + "SELECT ip, ctr, window_end FROM pr"
+STRICT_MINUTE_PROFILES_SQL = (_profiles_sql(60, 10, 300, 4, 2.0, 0.5)
+                              + f"SELECT {_FLAGSHIP_COLS}, categories FROM pr")
+ARRIVAL_PROFILES_SQL = _profiles_sql(6, 1, 1000, 5, 3.0, 0.5, clock="arrival") + f"SELECT {_FLAGSHIP_COLS} FROM pr"
+LONG_WINDOW_BOTS_SQL = (_profiles_sql(600, 1, 1000, 5, 3.0, 0.5)
+                        + f"SELECT {_FLAGSHIP_COLS} FROM pr WHERE first_rule IS NOT NULL")
+
+FLAGGED_LINE_WINDOWS_SQL = _profiles_sql(
+    6, 1, 1000, 5, 3.0, 0.5,
+    events_cte=LINES_CTE + """,
+ev AS (SELECT ip, CASE type WHEN 'click' THEN 'clicks' ELSE 'views' END AS topic, category_id,
+              event_time AS t FROM cl WHERE reject_reason IS NULL)""",
+) + f"SELECT {_FLAGSHIP_COLS} FROM pr WHERE first_rule IS NOT NULL"
+
+DAY_SCALE_EVENTS_SQL = _profiles_sql(
+    518400, 86400, 8, 5, 3.0, 0.5,
+    events_cte="""
+ev AS (SELECT '172.10.' || CAST(user_id // 255 AS VARCHAR) || '.' || CAST(user_id % 255 AS VARCHAR) AS ip,
+              CASE event_type WHEN 'click' THEN 'clicks' ELSE 'views' END AS topic,
+              CAST(1000 + CAST(json_extract(props, '$.k') AS BIGINT) % 10 AS VARCHAR) AS category_id,
+              CAST(epoch_us(ts) // 1000000 AS BIGINT) AS t
+       FROM events WHERE event_type IN ('click', 'view'))""",
+) + f"SELECT {_FLAGSHIP_COLS} FROM pr WHERE first_rule IS NOT NULL"
+
+# Result tables read at 2026-03-02 04:00:00 UTC with a 600 s time-to-live.
+_WRITES = """
+wr AS (SELECT write_id, namespace, table_name, ip, ctr, CAST(epoch(window_end) AS BIGINT) AS window_end,
+              written_at FROM result_writes)
+"""
+
+LIVE_BOTS_SQL = f"""
+WITH {_WRITES}
+SELECT namespace, ip, max(window_end) AS last_window_end, max(window_end) + 600 AS expires_at
+FROM wr WHERE table_name = 'bots' AND ip IS NOT NULL
+  AND window_end <= 1772416800 AND 1772416800 < window_end + 600
+GROUP BY namespace, ip
+"""
+
+LIVE_RATIOS_SQL = f"""
+WITH {_WRITES},
+lv AS (SELECT * FROM wr WHERE table_name = 'ctr' AND ip IS NOT NULL
+       AND window_end <= 1772416800 AND 1772416800 < window_end + 600)
+SELECT namespace, ip, arg_max(ctr, (window_end, written_at, write_id)) AS ctr,
+       max(window_end) AS window_end, max(window_end) + 600 AS expires_at
+FROM lv GROUP BY namespace, ip
+"""
+
+LATEST_RATIOS_SQL = f"""
+WITH {_WRITES}
+SELECT namespace, ip, arg_max(ctr, (window_end, written_at, write_id)) AS ctr, max(window_end) AS window_end
+FROM wr WHERE table_name = 'ctr' AND ip IS NOT NULL GROUP BY namespace, ip
+"""
+
+BOT_TABLE_SQL = f"""
+WITH {_WRITES}
+SELECT namespace, ip, max(window_end) AS last_window_end, count(*) AS n_writes
+FROM wr WHERE table_name = 'bots' AND ip IS NOT NULL GROUP BY namespace, ip
+"""
+
+LIVE_WRITES_SQL = f"""
+WITH {_WRITES}
+SELECT write_id, namespace, table_name, ip, ctr, window_end FROM wr
+WHERE window_end <= 1772416800 AND 1772416800 < window_end + 600
+"""
+
+BOT_LIST_CHANGES_SQL = f"""
+WITH {_WRITES},
+f AS (SELECT namespace, ip,
+             bool_or(window_end <= 1772413200 AND 1772413200 < window_end + 600) AS at1,
+             bool_or(window_end <= 1772416800 AND 1772416800 < window_end + 600) AS at2
+      FROM wr WHERE table_name = 'bots' AND ip IS NOT NULL GROUP BY ALL)
+SELECT namespace, ip, CASE WHEN at2 THEN 'added' ELSE 'removed' END AS change FROM f WHERE at1 <> at2
+"""
+
+ID_TO_IP_SQL = """
+SELECT event_id, '172.10.' || CAST(user_id // 255 AS VARCHAR) || '.' || CAST(user_id % 255 AS VARCHAR) AS ip
+FROM events
+"""
+
+EPOCH_SECONDS_SQL = "SELECT event_id, CAST(epoch_us(ts) // 1000000 AS BIGINT) AS unix_time FROM events"
