@@ -11,7 +11,10 @@ BOT_PREFIX = "172.20"
 
 
 def id_to_ip(user_id: Column, prefix: str = USER_PREFIX) -> Column:
-    """``prefix.(id div 255).(id mod 255)``: integer division by 255, no padding or cap."""
+    """``prefix.(id div 255).(id mod 255)``: integer division by 255, no padding or cap.
+
+    A null id gives a null address.
+    """
     rem = F.pmod(user_id, F.lit(255))
     quot = ((user_id - rem) / F.lit(255)).cast("bigint")
-    return F.concat_ws(".", F.lit(prefix), quot.cast("string"), rem.cast("string"))
+    return F.concat(F.lit(prefix + "."), quot.cast("string"), F.lit("."), rem.cast("string"))

@@ -207,14 +207,14 @@ LIVE_RATIOS_SQL = f"""
 WITH {_WRITES},
 lv AS (SELECT * FROM wr WHERE table_name = 'ctr' AND ip IS NOT NULL
        AND window_end <= 1772416800 AND 1772416800 < window_end + 600)
-SELECT namespace, ip, arg_max(ctr, (window_end, written_at, write_id)) AS ctr,
+SELECT namespace, ip, arg_max(struct_pack(c := ctr), (window_end, written_at, write_id)).c AS ctr,
        max(window_end) AS window_end, max(window_end) + 600 AS expires_at
 FROM lv GROUP BY namespace, ip
 """
 
 LATEST_RATIOS_SQL = f"""
 WITH {_WRITES}
-SELECT namespace, ip, arg_max(ctr, (window_end, written_at, write_id)) AS ctr, max(window_end) AS window_end
+SELECT namespace, ip, arg_max(struct_pack(c := ctr), (window_end, written_at, write_id)).c AS ctr, max(window_end) AS window_end
 FROM wr WHERE table_name = 'ctr' AND ip IS NOT NULL GROUP BY namespace, ip
 """
 
