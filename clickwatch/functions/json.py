@@ -73,11 +73,15 @@ def object_without_keys(raw: Column | str, drop: Iterable[str]) -> Column:
     without keys gives ``{}``. Null when ``raw`` is not an object.
     """
     drop = list(drop)
-    entries = F.map_entries(F.from_json(_as_col(raw), "map<string,variant>", JSON_OPTIONS))
+    obj = F.from_json(_as_col(raw), "map<string,variant>", JSON_OPTIONS)
+    entries = F.map_entries(obj)
 
     def keep(entry: Column, i: Column) -> Column:
         later = F.slice(entries, i + 2, F.size(entries) + 1)
         repeated = F.exists(later, lambda other: other["key"] == entry["key"])
         return ~repeated & ~entry["key"].isin(*drop)
 
-    return F.to_json(F.map_from_entries(F.filter(entries, keep)))
+    # Repeated keys are rare: only then pay for the pairwise last-value scan.
+    unique = F.size(F.array_distinct(F.map_keys(obj))) == F.size(obj)
+    return (F.when(unique, F.to_json(F.map_filter(obj, lambda k, v: ~k.isin(*drop))))
+            .otherwise(F.to_json(F.map_from_entries(F.filter(entries, keep)))))

@@ -24,8 +24,8 @@ def detect_windows(events: DataFrame, settings: DetectionSettings, flagged_only:
     """Scored IP windows of detection events (ip, event_time, category_id, click, view).
 
     Columns: ``ip, window_start, window_end, clicks, views, n_events,
-    n_categories, effective_views, ctr, first_rule, is_bot`` and, when
-    ``need_categories`` (or the direct strategy is used), ``categories``.
+    n_categories, effective_views, ctr, first_rule, is_bot`` and, with
+    ``need_categories``, the sorted ``categories`` array.
     With ``flagged_only`` only bot windows are returned; the sweep then
     expands only flagged stretches into windows.
     """
@@ -34,7 +34,7 @@ def detect_windows(events: DataFrame, settings: DetectionSettings, flagged_only:
         if flagged_only:
             seg = seg.filter(F.col("is_bot"))
         return expand_segments(seg, settings)
-    prof = bot_verdict(window_profiles(events, settings), settings)
+    prof = bot_verdict(window_profiles(events, settings, with_sets=need_categories), settings)
     if flagged_only:
         prof = prof.filter(F.col("is_bot"))
     return prof
@@ -66,10 +66,12 @@ def multi_profile_windows(events: DataFrame, profiles: dict[str, DetectionSettin
                               _tag_with(name))
             copies = arr if copies is None else F.concat(copies, arr)
         w = events.select("ip", "category_id", "click", "view", F.explode(copies).alias("pw"))
-        agg = (w.groupBy(F.col("pw.profile").alias("profile"), "ip",
-                         F.col("pw.window_start").alias("window_start"))
-               .agg(F.sum("click").alias("clicks"), F.sum("view").alias("views"),
-                    F.size(F.collect_set("category_id")).cast("bigint").alias("n_categories")))
+        per_category = (w.groupBy(F.col("pw.profile").alias("profile"), "ip",
+                                  F.col("pw.window_start").alias("window_start"), "category_id")
+                        .agg(F.sum("click").alias("c"), F.sum("view").alias("v")))
+        agg = (per_category.groupBy("profile", "ip", "window_start")
+               .agg(F.sum("c").alias("clicks"), F.sum("v").alias("views"),
+                    F.count("category_id").alias("n_categories")))
 
         def per_profile(attr: str):
             expr = None

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.functions.json import is_json_object, object_fields, object_without_keys
+from clickwatch.functions.rows import keep_where
 from clickwatch.functions.times import epoch_text_to_seconds
 
 # Reject reasons in the order they are tested; the first that applies wins.
@@ -163,12 +164,12 @@ def ingest_lines(lines: DataFrame, value_col: str = "value",
 
 def dead_letters(ingested: DataFrame) -> DataFrame:
     """Lines set aside, with their reason and raw text."""
-    return ingested.filter(F.col("reject_reason").isNotNull())
+    return keep_where(ingested, F.col("reject_reason").isNotNull())
 
 
 def routed_events(ingested: DataFrame) -> DataFrame:
     """Lines routed to a topic: the valid clicks and views."""
-    return ingested.filter(F.col("reject_reason").isNull())
+    return keep_where(ingested, F.col("reject_reason").isNull())
 
 
 def valid_line_events(lines: DataFrame, value_col: str = "value",
@@ -181,15 +182,16 @@ def valid_line_events(lines: DataFrame, value_col: str = "value",
     not rebuilt, so this is the cheap path for detection straight from logs.
     """
     df = classify_lines(lines, value_col, settings, arrival_col, max_ahead_s)
-    df = df.filter(F.col("reject_reason").isNull())
     type_text = F.col(settings.type_field)
     click_type = [k for k, v in settings.routes.items() if v == "clicks"]
     view_type = [k for k, v in settings.routes.items() if v == "views"]
-    return df.select(
+    out = df.select(
         *[c for c in lines.columns],
         F.col(settings.key_field).alias("ip"),
         F.col("event_time"),
         F.col(settings.category_field).alias("category_id"),
         type_text.isin(*click_type).cast("bigint").alias("click"),
         type_text.isin(*view_type).cast("bigint").alias("view"),
+        F.col("reject_reason").isNull().alias("_ok"),
     )
+    return keep_where(out, F.col("_ok")).drop("_ok")

@@ -44,12 +44,25 @@ def window_starts(t: Column, window_s: int, slide_s: int) -> Column:
 
 
 def aggregate_windows(events: DataFrame, settings: DetectionSettings,
-                      extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Direct strategy: counts and sorted category set per ``(ip, window)``."""
+                      extra_keys: tuple[str, ...] = (), with_sets: bool = True) -> DataFrame:
+    """Direct strategy: counts and (``with_sets``) the sorted category set per ``(ip, window)``.
+
+    Without sets the distinct categories are counted by two hash
+    aggregations, per ``(ip, window, category)`` and then per ``(ip, window)``;
+    both combine map-side and stay in generated code, where a set-valued
+    aggregate would fall back to sorting once a task holds many windows.
+    """
     w = events.select(
         *extra_keys, "ip", "category_id", "click", "view",
         F.explode(window_starts(F.col("event_time"), settings.window_s, settings.slide_s))
          .alias("window_start"))
+    if not with_sets:
+        per_category = (w.groupBy(*extra_keys, "ip", "window_start", "category_id")
+                        .agg(F.sum("click").alias("c"), F.sum("view").alias("v")))
+        return (per_category.groupBy(*extra_keys, "ip", "window_start")
+                .agg(F.sum("c").alias("clicks"), F.sum("v").alias("views"),
+                     F.count("category_id").alias("n_categories"))
+                .withColumn("window_end", F.col("window_start") + F.lit(settings.window_s)))
     return (w.groupBy(*extra_keys, "ip", "window_start")
             .agg(F.sum("click").alias("clicks"), F.sum("view").alias("views"),
                  F.collect_set("category_id").alias("category_set"))
@@ -74,9 +87,9 @@ def add_ratio(profile: DataFrame, settings: DetectionSettings) -> DataFrame:
 
 
 def window_profiles(events: DataFrame, settings: DetectionSettings,
-                    extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """All IP windows with counts, sorted ``categories``, ``n_categories`` and ``ctr``."""
-    return add_ratio(aggregate_windows(events, settings, extra_keys), settings)
+                    extra_keys: tuple[str, ...] = (), with_sets: bool = True) -> DataFrame:
+    """All IP windows with counts, ``n_categories``, ``ctr`` and, with sets, sorted ``categories``."""
+    return add_ratio(aggregate_windows(events, settings, extra_keys, with_sets), settings)
 
 
 def _panes(events: DataFrame, settings: DetectionSettings) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.functions.json import is_json_object, object_fields
+from clickwatch.functions.rows import keep_where
 from clickwatch.functions.times import epoch_seconds_utc, epoch_text_to_seconds, last_header_text
 
 CLICK_TOPIC = "clicks"
@@ -67,12 +68,11 @@ def topic_events(records: DataFrame, clock: str = "event", click_topic: str = CL
         t = epoch_seconds_utc(F.col("timestamp"))
     else:
         raise ValueError("clock is 'event' or 'arrival'")
-    df = records.select(
+    df = records.filter(F.col("key").isNotNull()).select(
         *keep, F.col("key").alias("ip"), t.alias("event_time"),
         category_text(F.col("value")).alias("category_id"),
         *indicator_columns(F.col("topic"), click_topic, view_topic))
-    return df.filter(F.col("ip").isNotNull() & F.col("category_id").isNotNull()
-                     & F.col("event_time").isNotNull())
+    return keep_where(df, F.col("category_id").isNotNull() & F.col("event_time").isNotNull())
 
 
 def with_event_timestamp(events: DataFrame, seconds_col: str = "event_time",

@@ -29,8 +29,8 @@ def events_from_topics(spark: SparkSession, base_dir: str, clock: str = "event")
 
 
 def _profiles(spark: SparkSession, base_dir: str, settings: DetectionSettings = DEFAULT_SETTINGS,
-              clock: str = "event") -> DataFrame:
-    return detect_windows(events_from_topics(spark, base_dir, clock), settings, need_categories=True)
+              clock: str = "event", sets: bool = False) -> DataFrame:
+    return detect_windows(events_from_topics(spark, base_dir, clock), settings, need_categories=sets)
 
 
 def read_topics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def event_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted, comma-joined category set per ip and sliding window."""
-    return _profiles(spark, base_dir).select(
+    return _profiles(spark, base_dir, sets=True).select(
         "ip", "window_end", F.array_join("categories", ",").alias("categories"))
 
 
@@ -127,7 +127,7 @@ def bot_windows_from_topics(spark: SparkSession, base_dir: str) -> DataFrame:
 def sliding_profiles(spark: SparkSession, base_dir: str, profile: str = "strict_1min") -> DataFrame:
     """All ip windows under a named settings profile, with category sets."""
     settings = load_profile(read_table(spark, base_dir, "rule_profiles"), profile)
-    p = _profiles(spark, base_dir, settings)
+    p = _profiles(spark, base_dir, settings, sets=True)
     return p.select(*VERDICT_COLUMNS, F.array_join("categories", ",").alias("categories"))
 
 

@@ -6,12 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables a data folder holds, one parquet dataset each.
 AD_TABLES = ("raw_lines", "topic_records", "result_writes", "ip_labels", "rule_profiles", "events")
+# Tables whose rows grow with the traffic; the others are small reference data.
+EVENT_TABLES = ("raw_lines", "topic_records", "result_writes", "events")
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has task slots.
+
+    A single large row group is read by one task, and all per-row work
+    (JSON parsing, window expansion, partial aggregation) would stay in it.
+    Inputs of many files already split into enough partitions and pass
+    through unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A named table of ``base_dir``; columns are pruned by the plans that use it."""
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread(df) if name in EVENT_TABLES else df
