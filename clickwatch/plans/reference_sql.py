@@ -245,3 +245,26 @@ FROM events
 """
 
 EPOCH_SECONDS_SQL = "SELECT event_id, CAST(epoch_us(ts) // 1000000 AS BIGINT) AS unix_time FROM events"
+
+# Flagged windows under every settings profile of the profiles table.
+FLAGGED_PER_PROFILE_SQL = f"""
+WITH {_topic_events_cte()},
+wx AS (SELECT ev.*, p.profile, p.window_s, p.max_events, p.max_categories, p.max_ctr, p.zero_views,
+              CAST(floor(t / p.slide_s) * p.slide_s - r.i * p.slide_s AS BIGINT) AS window_start
+       FROM ev JOIN rule_profiles p ON true JOIN range(3600) r(i) ON r.i < CAST(ceil(p.window_s / p.slide_s) AS BIGINT)),
+wp AS (SELECT profile, ip, window_start, any_value(window_s) AS window_s, any_value(max_events) AS max_events,
+              any_value(max_categories) AS max_categories, any_value(max_ctr) AS max_ctr,
+              any_value(zero_views) AS zero_views,
+              count(*) FILTER (WHERE topic = 'clicks') AS clicks, count(*) FILTER (WHERE topic = 'views') AS views,
+              count(DISTINCT category_id) AS n_categories
+       FROM wx WHERE window_start > t - window_s GROUP BY profile, ip, window_start),
+sc AS (SELECT *, clicks + views AS n_events,
+              CAST(clicks AS DOUBLE) / CASE WHEN views > 0 THEN CAST(views AS DOUBLE) ELSE zero_views END AS ctr
+       FROM wp),
+pr AS (SELECT *, CASE WHEN n_events > max_events THEN 'rate' WHEN n_categories > max_categories THEN 'categories'
+                      WHEN ctr > max_ctr THEN 'ratio' END AS first_rule FROM sc)
+SELECT ip, window_start, window_start + window_s AS window_end, CAST(clicks AS BIGINT) AS clicks,
+       CAST(views AS BIGINT) AS views, CAST(n_events AS BIGINT) AS n_events,
+       CAST(n_categories AS BIGINT) AS n_categories, ctr, first_rule, profile
+FROM pr WHERE first_rule IS NOT NULL
+"""

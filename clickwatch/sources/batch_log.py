@@ -23,6 +23,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last: int | None = None
 
     def _commit_path(self) -> str:
         return f"{self.root}/{COMMITS}"
@@ -35,8 +36,16 @@ class BatchLog:
                 return self.spark.createDataFrame([], "batch_id bigint, attempt string")
             raise
 
+    def last_committed(self) -> int:
+        """Greatest committed batch id (-1 when none), read once and then tracked."""
+        if self._last is None:
+            top = self.commits().agg(F.max("batch_id")).first()[0]
+            self._last = -1 if top is None else int(top)
+        return self._last
+
     def committed(self, batch_id: int) -> bool:
-        return self.commits().filter(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+        """Micro-batches commit in increasing id order, so a batch is done when its id is not above the last."""
+        return batch_id <= self.last_committed()
 
     def write(self, batch_id: int, outputs: dict[str, DataFrame],
               formats: dict[str, str] | None = None,
@@ -53,6 +62,7 @@ class BatchLog:
             w.save(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
         (self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
          .write.mode("append").parquet(self._commit_path()))
+        self._last = max(self.last_committed(), int(batch_id))
         return True
 
     def read(self, name: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:

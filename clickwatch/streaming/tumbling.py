@@ -40,10 +40,10 @@ def start_tumbling_profiles(spark: SparkSession, log_root: str, out_root: str, c
     judge_lateness_per_batch(spark)
     lines = stream_event_log(spark, log_root, max_files_per_trigger=1)
     profiles = profile_stream(line_events(lines, max_ahead_s), settings, settings.watermark_s)
+    log = BatchLog(spark, out_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_windows(batch, settings).select(*PROFILE_COLUMNS)
-        BatchLog(spark, out_root).write(batch_id, {"profiles": scored})
+        log.write(batch_id, {"profiles": score_windows(batch, settings).select(*PROFILE_COLUMNS)})
 
     return (profiles.writeStream.outputMode("append").foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
@@ -60,32 +60,42 @@ def start_late_event_report(spark: SparkSession, log_root: str, out_root: str, c
     ``k``, minus the lateness allowance. The per-batch maxima are a small
     log, one row per batch.
     """
+    if settings.window_s != settings.slide_s:
+        raise ValueError("the late-event report is defined for tumbling windows")
     lines = stream_event_log(spark, log_root, max_files_per_trigger=1)
     log = BatchLog(spark, out_root)
     W, delay = settings.window_s, settings.watermark_s
+    seen: dict = {}
+
+    def greatest_before() -> int | None:
+        # Restart-safe: read from the committed per-batch maxima once, then tracked here.
+        if "max" not in seen:
+            seen["max"] = (log.read("batch_max").agg(F.max("max_event_time")).first()[0]
+                           if log.last_committed() >= 0 else None)
+        return seen["max"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         batch = batch.persist()
         try:
-            events = line_events(number_lines(batch, log_root), max_ahead_s)
-            earlier = log.read("batch_max").filter(F.col("batch_id") < F.lit(batch_id)) \
-                if log.commits().limit(1).count() else None
-            wm = earlier.agg(F.max("max_event_time")).first()[0] if earlier is not None else None
+            events = line_events(number_lines(batch, log_root), max_ahead_s).persist()
+            top = greatest_before()
             window_end = floor_to(F.col("event_time"), settings.slide_s) + F.lit(W)
-            if W != settings.slide_s:
-                raise ValueError("late-event report is defined for tumbling windows")
-            if wm is None:
-                late = events.limit(0)
+            if top is None:
                 watermark = F.lit(None).cast("bigint")
+                late = events.limit(0)
             else:
-                watermark = F.lit(int(wm) - delay).cast("bigint")
+                watermark = F.lit(int(top) - delay).cast("bigint")
                 late = events.filter(window_end <= watermark)
             late = late.select("source_file", "line_no", "ip", "event_time",
                                window_end.alias("window_end"), watermark.alias("watermark"))
-            batch_max = events.agg(F.max("event_time").alias("max_event_time"))
-            log.write(batch_id, {"late": late, "batch_max": batch_max})
+            batch_top = events.agg(F.max("event_time").alias("max_event_time")).first()[0]
+            summary = spark.createDataFrame([(batch_top,)], "max_event_time bigint")
+            log.write(batch_id, {"late": late, "batch_max": summary})
+            if batch_top is not None:
+                seen["max"] = batch_top if top is None else max(top, batch_top)
+            events.unpersist()
         finally:
             batch.unpersist()
 

@@ -13,6 +13,7 @@ PAIRS = [
     (topics.bot_windows_from_topics, ref.BOT_WINDOWS_SQL), (topics.bot_verdict, ref.ALL_VERDICTS_SQL),
     (topics.category_sets, ref.WINDOW_CATEGORY_SETS_SQL), (topics.sliding_profiles, ref.STRICT_MINUTE_PROFILES_SQL),
     (topics.arrival_time_profiles, ref.ARRIVAL_PROFILES_SQL), (topics.long_window_bots, ref.LONG_WINDOW_BOTS_SQL),
+    (topics.verdicts_per_profile, ref.FLAGGED_PER_PROFILE_SQL),
     (events.harness_flagship_on_events, ref.DAY_SCALE_EVENTS_SQL), (events.id_to_ip, ref.ID_TO_IP_SQL),
     (events.epoch_seconds, ref.EPOCH_SECONDS_SQL), (results.live_bot_table, ref.LIVE_BOTS_SQL),
     (results.live_ctr_table, ref.LIVE_RATIOS_SQL), (results.upsert_ctr, ref.LATEST_RATIOS_SQL),
