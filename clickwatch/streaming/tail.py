@@ -1,0 +1,57 @@
+"""Following one growing log file, each appended line read once.
+
+Spark's file stream source lists a file once and never sees lines appended
+to it later, so a file that keeps growing is polled instead: each poll
+reads the file with exact line numbers (split across tasks like any text
+file), keeps the complete lines after the committed position, and commits
+the new position (lines and bytes consumed) with them. A line still being
+written (no newline yet) waits for the next poll. A restart resumes from the
+last committed poll, so no line is read twice or lost. Each poll reads the
+whole file; rotating finished files into a folder (``stream_event_log``)
+avoids re-reading.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickwatch.sources.batch_log import BatchLog
+from clickwatch.sources.event_log import TEXT_OPTIONS, number_lines
+
+
+def poll_file(spark: SparkSession, path: str, progress_root: str) -> int:
+    """Read the complete lines appended since the last poll; returns how many were new."""
+    log = BatchLog(spark, progress_root)
+    run = log.last_committed() + 1
+    if run > 0:
+        pos = log.read("position").agg(F.max("lines_read").alias("l")).first()
+        lines_read = int(pos["l"] or 0)
+    else:
+        lines_read = 0
+    folder = path.rsplit("/", 1)[0]
+    scan = (spark.read.format("text").options(**TEXT_OPTIONS).load(path)
+            .select("value", F.col("_metadata.file_path").alias("_file"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.col("_metadata.file_size").alias("file_size")))
+    lines = number_lines(scan, folder).withColumn("n_bytes", F.octet_length("value") + F.lit(1)).persist()
+    try:
+        stats = lines.agg(F.count("*").alias("n"), F.sum("n_bytes").alias("bytes"),
+                          F.max("file_size").alias("size")).first()
+        n, size = int(stats["n"] or 0), int(stats["size"] or 0)
+        # The last line is complete only if the file ends with its newline.
+        complete = n if int(stats["bytes"] or 0) == size else n - 1
+        new = (lines.filter((F.col("line_no") > F.lit(lines_read)) & (F.col("line_no") <= F.lit(complete)))
+               .select("source_file", "line_no", "value", F.lit(run).cast("bigint").alias("poll")))
+        consumed = lines.filter(F.col("line_no") <= F.lit(complete)).agg(F.sum("n_bytes")).first()[0] or 0
+        position = spark.createDataFrame([(max(complete, lines_read), int(consumed))],
+                                         "lines_read bigint, bytes_read bigint")
+        log.write(run, {"lines": new, "position": position})
+        return max(complete - lines_read, 0)
+    finally:
+        lines.unpersist()
+
+
+def read_tailed(spark: SparkSession, progress_root: str) -> DataFrame:
+    """Every line read so far, with the poll that read it."""
+    return BatchLog(spark, progress_root).read("lines").select("source_file", "line_no", "value", "poll")
