@@ -152,3 +152,13 @@ def bot_episodes(flagged: DataFrame, step_s: int = 1, chunk_s: int = 3600) -> Da
 
 def arrival_hour(ts_col: str) -> F.Column:
     return floor_to(epoch_seconds_utc(F.col(ts_col)), 3600)
+
+
+def first_flag_delay(events: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Per flagged ip: first event, first flagged window end, and the seconds between."""
+    first_seen = events.groupBy("ip").agg(F.min("event_time").alias("first_seen"))
+    first_flag = flagged.groupBy("ip").agg(F.min("window_end").alias("first_flagged_window_end"),
+                                           F.count("*").alias("n_flagged"))
+    return (first_flag.join(first_seen, "ip")
+            .select("ip", "first_seen", "first_flagged_window_end",
+                    (F.col("first_flagged_window_end") - F.col("first_seen")).alias("delay_s"), "n_flagged"))

@@ -119,3 +119,25 @@ def namespace_reconciliation(writes: DataFrame, as_of: int, ttl_s: int,
     return wide.select("ip", bl.alias(f"bot_{left}"), br.alias(f"bot_{right}"),
                        cl.alias(f"ctr_{left}"), cr.alias(f"ctr_{right}"),
                        ((bl == br) & F.coalesce(same_ctr, F.lit(False))).alias("agree"))
+
+
+def store_write_lag(writes: DataFrame, late_s: int = 30) -> DataFrame:
+    """Per namespace, table and hour of window end: writes, late writes, lag, replay copies.
+
+    Lag is ``written_at - window_end`` in seconds. Because rows expire a fixed
+    time after their window end, a late write spends that much less time
+    live. Replay copies are writes beyond the first of the same
+    ``(namespace, table_name, ip, window_end, ctr)``, counted by one more
+    aggregation over distinct write contents.
+    """
+    lag = (F.unix_micros("written_at") - F.unix_micros("window_end")) / F.lit(1_000_000.0)
+    w = writes.select("namespace", "table_name", "ip", "ctr",
+                      epoch_seconds_utc(F.col("window_end")).alias("window_end"), lag.alias("lag_s"))
+    hour = (F.col("window_end") - F.pmod(F.col("window_end"), F.lit(3600))).alias("hour")
+    per_content = (w.groupBy("namespace", "table_name", hour, "ip", "window_end", "ctr")
+                   .agg(F.count("*").alias("n"), F.count_if(F.col("lag_s") > F.lit(late_s)).alias("late"),
+                        F.max("lag_s").alias("max_lag"), F.sum("lag_s").alias("sum_lag")))
+    return (per_content.groupBy("namespace", "table_name", "hour")
+            .agg(F.sum("n").cast("bigint").alias("n_writes"), F.sum("late").cast("bigint").alias("n_late"),
+                 F.max("max_lag").alias("max_lag_s"), (F.sum("sum_lag") / F.sum("n")).alias("mean_lag_s"),
+                 (F.sum("n") - F.count("*")).cast("bigint").alias("n_replay_copies")))

@@ -108,3 +108,9 @@ def ctr_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def heavy_hitter_ips_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ips carrying at least one percent of an hour's events."""
     return sketches.heavy_hitters_by_hour(events_from_topics(spark, base_dir))
+
+
+def first_flag_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after its first event each flagged ip is first flagged."""
+    events = events_from_topics(spark, base_dir)
+    return rep.first_flag_delay(events, flagged_windows(events, S))

@@ -268,3 +268,16 @@ SELECT ip, window_start, window_start + window_s AS window_end, CAST(clicks AS B
        CAST(n_categories AS BIGINT) AS n_categories, ctr, first_rule, profile
 FROM pr WHERE first_rule IS NOT NULL
 """
+
+STORE_WRITE_LAG_SQL = """
+WITH w AS (SELECT namespace, table_name, ip, ctr, CAST(epoch(window_end) AS BIGINT) AS window_end,
+                  (epoch_us(written_at) - epoch_us(window_end)) / 1000000.0 AS lag_s FROM result_writes),
+c AS (SELECT namespace, table_name, window_end - window_end % 3600 AS hour, count(*) AS n
+      FROM w GROUP BY namespace, table_name, hour, ip, window_end, ctr)
+SELECT w.namespace, w.table_name, w.window_end - w.window_end % 3600 AS hour, count(*) AS n_writes,
+       count(*) FILTER (WHERE lag_s > 30) AS n_late, max(lag_s) AS max_lag_s, avg(lag_s) AS mean_lag_s,
+       any_value(r.copies) AS n_replay_copies
+FROM w JOIN (SELECT namespace, table_name, hour, sum(n) - count(*) AS copies FROM c GROUP BY ALL) r
+  ON r.namespace = w.namespace AND r.table_name = w.table_name AND r.hour = w.window_end - w.window_end % 3600
+GROUP BY ALL
+"""

@@ -59,3 +59,8 @@ def namespace_reconciliation(spark: SparkSession, base_dir: str, as_of: int = AS
                              ttl_s: int = TTL_S) -> DataFrame:
     """Where the two jobs' live tables disagree."""
     return res.namespace_reconciliation(_writes(spark, base_dir), as_of, ttl_s)
+
+
+def store_write_lag(spark: SparkSession, base_dir: str, late_s: int = 30) -> DataFrame:
+    """How late result writes reach the store, per namespace, table and hour."""
+    return res.store_write_lag(_writes(spark, base_dir), late_s)

@@ -111,3 +111,16 @@ def test_episodes_match_a_sort(spark, data_dir):
     got = {(r.ip, r.episode_start, r.episode_end, r.n_windows, r.rules)
            for r in analysis.bot_episodes(spark, base).collect()}
     assert got == want
+
+
+def test_first_flag_delay_matches_minima(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    first_seen = {}
+    for r in topics.events_from_topics(spark, base).select("ip", "event_time").collect():
+        first_seen[r.ip] = min(first_seen.get(r.ip, r.event_time), r.event_time)
+    first_flag = {}
+    for r in topics.bot_windows_from_topics(spark, base).collect():
+        first_flag[r.ip] = min(first_flag.get(r.ip, r.window_end), r.window_end)
+    got = {r.ip: (r.first_seen, r.first_flagged_window_end, r.delay_s)
+           for r in analysis.first_flag_delay(spark, base).collect()}
+    assert got == {ip: (first_seen[ip], end, end - first_seen[ip]) for ip, end in first_flag.items()}

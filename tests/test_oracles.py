@@ -18,7 +18,7 @@ PAIRS = [
     (events.epoch_seconds, ref.EPOCH_SECONDS_SQL), (results.live_bot_table, ref.LIVE_BOTS_SQL),
     (results.live_ctr_table, ref.LIVE_RATIOS_SQL), (results.upsert_ctr, ref.LATEST_RATIOS_SQL),
     (results.upsert_bots, ref.BOT_TABLE_SQL), (results.expire_rows, ref.LIVE_WRITES_SQL),
-    (results.bot_list_changes, ref.BOT_LIST_CHANGES_SQL),
+    (results.bot_list_changes, ref.BOT_LIST_CHANGES_SQL), (results.store_write_lag, ref.STORE_WRITE_LAG_SQL),
 ]
 
 
