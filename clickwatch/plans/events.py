@@ -30,7 +30,7 @@ def epoch_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
         "event_id", epoch_seconds_col(F.col("ts")).alias("unix_time"))
 
 
-def harness_flagship_on_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def day_scale_bots_on_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship bot query on the bound event table under day-scale settings."""
     events = bound_click_view_events(read_table(spark, base_dir, "events"))
     return flagged_windows(events, DAY_SCALE)

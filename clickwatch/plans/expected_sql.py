@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the core queries return.
+"""Expected results of the core queries, stated as SQL (DuckDB dialect).
 
 Each constant is an independent statement of a query's result over the
 same tables registered as views under their names. JSON is read with

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables a data folder holds, one parquet dataset each.
 AD_TABLES = ("raw_lines", "topic_records", "result_writes", "ip_labels", "rule_profiles", "events")
-# Tables whose rows grow with the traffic; the others are small reference data.
+# Tables whose rows grow with the traffic; the others are small lookup tables.
 EVENT_TABLES = ("raw_lines", "topic_records", "result_writes", "events")
 
 

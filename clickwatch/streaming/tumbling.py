@@ -20,7 +20,7 @@ from clickwatch.settings import DetectionSettings
 from clickwatch.sources.batch_log import BatchLog
 from clickwatch.sources.event_log import number_lines, stream_event_log
 from clickwatch.streaming.detect import (
-    judge_lateness_per_batch, profile_stream, score_windows,
+    use_batch_watermark_for_late_rows, profile_stream, score_windows,
 )
 
 PROFILE_COLUMNS = ("ip", "window_start", "window_end", "clicks", "views", "n_events",
@@ -37,7 +37,7 @@ def start_tumbling_profiles(spark: SparkSession, log_root: str, out_root: str, c
                             settings: DetectionSettings, max_ahead_s: int = 3600,
                             trigger: dict | None = None) -> StreamingQuery:
     """Start the tumbling-profile stream, one new file per micro-batch."""
-    judge_lateness_per_batch(spark)
+    use_batch_watermark_for_late_rows(spark)
     lines = stream_event_log(spark, log_root, max_files_per_trigger=1)
     profiles = profile_stream(line_events(lines, max_ahead_s), settings, settings.watermark_s)
     log = BatchLog(spark, out_root)

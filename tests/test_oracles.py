@@ -1,6 +1,6 @@
 import pytest
 
-from clickwatch.plans import events, ingest, reference_sql as ref, results, topics
+from clickwatch.plans import events, ingest, expected_sql as ref, results, topics
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -14,7 +14,7 @@ PAIRS = [
     (topics.category_sets, ref.WINDOW_CATEGORY_SETS_SQL), (topics.sliding_profiles, ref.STRICT_MINUTE_PROFILES_SQL),
     (topics.arrival_time_profiles, ref.ARRIVAL_PROFILES_SQL), (topics.long_window_bots, ref.LONG_WINDOW_BOTS_SQL),
     (topics.verdicts_per_profile, ref.FLAGGED_PER_PROFILE_SQL),
-    (events.harness_flagship_on_events, ref.DAY_SCALE_EVENTS_SQL), (events.id_to_ip, ref.ID_TO_IP_SQL),
+    (events.day_scale_bots_on_events, ref.DAY_SCALE_EVENTS_SQL), (events.id_to_ip, ref.ID_TO_IP_SQL),
     (events.epoch_seconds, ref.EPOCH_SECONDS_SQL), (results.live_bot_table, ref.LIVE_BOTS_SQL),
     (results.live_ctr_table, ref.LIVE_RATIOS_SQL), (results.upsert_ctr, ref.LATEST_RATIOS_SQL),
     (results.upsert_bots, ref.BOT_TABLE_SQL), (results.expire_rows, ref.LIVE_WRITES_SQL),
@@ -24,7 +24,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", PAIRS, ids=[q.__name__ for q, _ in PAIRS])
-def test_query_matches_reference(spark, data_dir, folder, query, sql):
+def test_query_matches_expected_sql(spark, data_dir, folder, query, sql):
     base = f"{data_dir}/{folder}"
     got = query(spark, base)
     expected = duck(base, sql)
@@ -32,4 +32,4 @@ def test_query_matches_reference(spark, data_dir, folder, query, sql):
 
 
 def test_flagship_count_on_events(spark, data_dir):
-    assert events.harness_flagship_on_events(spark, f"{data_dir}/sf0.001").count() == 139
+    assert events.day_scale_bots_on_events(spark, f"{data_dir}/sf0.001").count() == 139
