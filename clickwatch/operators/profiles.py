@@ -116,46 +116,51 @@ def sweep_segments(events: DataFrame, settings: DetectionSettings,
         raise ValueError("chunk length must be a multiple of the slide and at least the window")
     lit = F.lit
 
-    panes = _panes(events, settings).withColumn("chunk", F.floor(F.col("pane") / lit(C)))
-    # Category coverage: a pane starts a run of covered starts unless an
+    panes = _panes(events, settings).withColumn("chunk", F.floor(F.col("pane") / lit(C)).cast("bigint"))
+    # Category coverage: a pane starts a run of covered window starts unless an
     # earlier pane of the same (ip, category) lies less than a window before,
-    # and ends one unless a later pane lies less than a window after. The
-    # neighbour in the previous or next chunk comes from a per-chunk summary.
-    bounds = panes.groupBy("ip", "category_id", "chunk").agg(
-        F.min("pane").alias("first_pane"), F.max("pane").alias("last_pane"))
-    prev_chunk = bounds.select("ip", "category_id", (F.col("chunk") + 1).alias("chunk"),
-                               F.col("last_pane").alias("prev_chunk_last"))
-    next_chunk = bounds.select("ip", "category_id", (F.col("chunk") - 1).alias("chunk"),
-                               F.col("first_pane").alias("next_chunk_first"))
-    keyed = (panes.join(prev_chunk, ["ip", "category_id", "chunk"], "left")
-             .join(next_chunk, ["ip", "category_id", "chunk"], "left"))
+    # and ends one unless a later pane lies less than a window after. Panes
+    # within a window of a chunk edge are also copied, as neighbours only,
+    # into the adjacent chunk, so each chunk sees the neighbours it needs.
+    home = F.struct(F.col("chunk").alias("chunk"), lit(False).alias("ghost"))
+    to_next = F.when(F.col("pane") >= (F.col("chunk") + 1) * lit(C) - lit(W),
+                     F.struct((F.col("chunk") + 1).alias("chunk"), lit(True).alias("ghost")))
+    to_prev = F.when(F.col("pane") < F.col("chunk") * lit(C) + lit(W),
+                     F.struct((F.col("chunk") - 1).alias("chunk"), lit(True).alias("ghost")))
+    copies = panes.select("ip", "category_id", "pane", "c", "v", F.explode(
+        F.filter(F.array(home, to_next, to_prev), lambda x: x.isNotNull())).alias("k"))
+    copies = copies.select("ip", "category_id", "pane", "c", "v", "k.chunk", "k.ghost")
     by_cat = Window.partitionBy("ip", "category_id", "chunk").orderBy("pane")
-    keyed = (keyed
-             .withColumn("prev", F.coalesce(F.lag("pane").over(by_cat), F.col("prev_chunk_last")))
-             .withColumn("next", F.coalesce(F.lead("pane").over(by_cat), F.col("next_chunk_first"))))
-    starts_run = F.col("prev").isNull() | (F.col("pane") - F.col("prev") >= lit(W))
-    ends_run = F.col("next").isNull() | (F.col("next") - F.col("pane") >= lit(W))
+    keyed = (copies.withColumn("prev", F.lag("pane").over(by_cat))
+             .withColumn("next", F.lead("pane").over(by_cat)))
+    starts_run = (F.col("prev").isNull() | (F.col("pane") - F.col("prev") >= lit(W))).cast("bigint")
+    ends_run = (F.col("next").isNull() | (F.col("next") - F.col("pane") >= lit(W))).cast("bigint")
     first_start = F.col("pane") - lit(W - S)
     after_last = F.col("pane") + lit(S)
-    changes = keyed.select(
-        "ip",
-        F.explode(F.array(
-            F.struct(first_start.alias("s"), F.col("c").alias("dc"), F.col("v").alias("dv"),
-                     starts_run.cast("bigint").alias("dk")),
-            F.struct(after_last.alias("s"), (-F.col("c")).alias("dc"), (-F.col("v")).alias("dv"),
-                     (-ends_run.cast("bigint")).alias("dk")),
-        )).alias("d")).select("ip", "d.*")
-    changes = changes.withColumn("chunk", F.floor(F.col("s") / lit(C)))
-    # A zero change at the start of every chunk that has changes: running
-    # sums then restart per chunk and stretches never cross a chunk edge.
-    anchors = (changes.select("ip", "chunk").distinct()
-               .select("ip", (F.col("chunk") * lit(C)).alias("s"), lit(0).cast("bigint").alias("dc"),
-                       lit(0).cast("bigint").alias("dv"), lit(0).cast("bigint").alias("dk"), "chunk"))
-    points = (changes.unionByName(anchors)
+    zero = lit(0).cast("bigint")
+
+    def change(at, dc, dv, dk):
+        return F.struct(at.alias("s"), dc.alias("dc"), dv.alias("dv"), dk.alias("dk"))
+
+    def anchor(at):
+        # A zero change at the start of the chunk holding ``at``: running sums
+        # then restart per chunk and stretches never cross a chunk edge.
+        return change(F.floor(at / lit(C)).cast("bigint") * lit(C), zero, zero, zero)
+
+    changes = keyed.filter(~F.col("ghost")).select("ip", F.explode(F.array(
+        change(first_start, F.col("c"), F.col("v"), starts_run),
+        change(after_last, -F.col("c"), -F.col("v"), -ends_run),
+        anchor(first_start), anchor(after_last))).alias("d")).select("ip", "d.*")
+    points = (changes.withColumn("chunk", F.floor(F.col("s") / lit(C)).cast("bigint"))
               .groupBy("ip", "chunk", "s")
-              .agg(F.sum("dc").alias("dc"), F.sum("dv").alias("dv"), F.sum("dk").alias("dk")))
+              .agg(F.sum("dc").alias("dc"), F.sum("dv").alias("dv"), F.sum("dk").alias("dk"))
+              .repartition("ip", "chunk"))
+    # Chunk totals, the join and the running sums all use this one
+    # (ip, chunk) partitioning of the points. The totals read every column
+    # (the last change point too), so both branches share one shuffle.
     totals = points.groupBy("ip", "chunk").agg(
-        F.sum("dc").alias("tc"), F.sum("dv").alias("tv"), F.sum("dk").alias("tk"))
+        F.sum("dc").alias("tc"), F.sum("dv").alias("tv"), F.sum("dk").alias("tk"),
+        F.max("s").alias("last_change"))
     before = Window.partitionBy("ip").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "ip", "chunk",
