@@ -20,7 +20,7 @@ from clickwatch.settings import DetectionSettings
 from clickwatch.sources.batch_log import BatchLog
 from clickwatch.sources.event_log import number_lines, stream_event_log
 from clickwatch.streaming.detect import (
-    use_batch_watermark_for_late_rows, profile_stream, score_windows,
+    partitions_for_start, profile_stream, score_windows, use_batch_watermark_for_late_rows,
 )
 
 PROFILE_COLUMNS = ("ip", "window_start", "window_end", "clicks", "views", "n_events",
@@ -35,7 +35,7 @@ def line_events(lines: DataFrame, max_ahead_s: int) -> DataFrame:
 
 def start_tumbling_profiles(spark: SparkSession, log_root: str, out_root: str, checkpoint: str,
                             settings: DetectionSettings, max_ahead_s: int = 3600,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the tumbling-profile stream, one new file per micro-batch."""
     use_batch_watermark_for_late_rows(spark)
     lines = stream_event_log(spark, log_root, max_files_per_trigger=1)
@@ -45,14 +45,15 @@ def start_tumbling_profiles(spark: SparkSession, log_root: str, out_root: str, c
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch_id, {"profiles": score_windows(batch, settings).select(*PROFILE_COLUMNS)})
 
-    return (profiles.writeStream.outputMode("append").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": f"{settings.slide_s} seconds"})).start())
+    with partitions_for_start(spark, state_partitions):
+        return (profiles.writeStream.outputMode("append").foreachBatch(handle)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": f"{settings.slide_s} seconds"})).start())
 
 
 def start_late_event_report(spark: SparkSession, log_root: str, out_root: str, checkpoint: str,
                             settings: DetectionSettings, max_ahead_s: int = 3600,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start a stream listing the events the tumbling profiles drop as late.
 
     Every batch records its greatest valid event time; the watermark of
@@ -99,5 +100,6 @@ def start_late_event_report(spark: SparkSession, log_root: str, out_root: str, c
         finally:
             batch.unpersist()
 
-    return (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": f"{settings.slide_s} seconds"})).start())
+    with partitions_for_start(spark, partitions):
+        return (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": f"{settings.slide_s} seconds"})).start())
