@@ -32,16 +32,20 @@ def shared_dir(spark: SparkSession) -> str:
     temporary folder; a cluster must name a shared folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not base and context is not None:
+        base = context.getCheckpointDir()
     if base:
         return base.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = (context.master if context is not None else spark.conf.get("spark.master", "")) or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     base = tempfile.mkdtemp(prefix="clickwatch-")
-    spark.sparkContext.setCheckpointDir(base)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(base)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -22,10 +22,13 @@ def spread(df: DataFrame) -> DataFrame:
     Inputs of many files already split into enough partitions and pass
     through unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (Spark Connect) leave partitioning to the server.
+        return df
+    return df.repartition(slots) if parts < slots else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
