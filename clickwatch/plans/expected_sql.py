@@ -281,3 +281,15 @@ FROM w JOIN (SELECT namespace, table_name, hour, sum(n) - count(*) AS copies FRO
   ON r.namespace = w.namespace AND r.table_name = w.table_name AND r.hour = w.window_end - w.window_end % 3600
 GROUP BY ALL
 """
+
+# Projections of the default-settings window profiles.
+_DEFAULT = _profiles_sql(6, 1, 1000, 5, 3.0, 0.5)
+WINDOW_TOTALS_SQL = _DEFAULT + "SELECT ip, window_end, n_events FROM pr"
+WINDOW_CATEGORY_COUNTS_SQL = _DEFAULT + "SELECT ip, window_end, n_categories FROM pr"
+WINDOW_EFFECTIVE_VIEWS_SQL = (_DEFAULT + "SELECT ip, window_end, views, "
+                              "CASE WHEN views > 0 THEN CAST(views AS DOUBLE) ELSE 0.5 END AS effective_views FROM pr")
+WINDOW_CLICK_RATIOS_SQL = _DEFAULT + "SELECT ip, window_end, clicks, views, ctr FROM pr"
+RATE_RULE_SQL = _DEFAULT + "SELECT ip, window_end, n_events, n_events > 1000 AS rate_hit FROM pr"
+CATEGORY_RULE_SQL = _DEFAULT + "SELECT ip, window_end, n_categories, n_categories > 5 AS category_hit FROM pr"
+RATIO_RULE_SQL = _DEFAULT + "SELECT ip, window_end, ctr, ctr > 3.0 AS ratio_hit FROM pr"
+BOT_ROWS_SQL = _DEFAULT + "SELECT ip, window_end FROM pr WHERE first_rule IS NOT NULL AND ip IS NOT NULL"

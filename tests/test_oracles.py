@@ -11,7 +11,12 @@ PAIRS = [
     (ingest.event_lateness_report, ref.LATENESS_BY_HOUR_SQL),
     (ingest.bot_windows_from_lines, ref.FLAGGED_LINE_WINDOWS_SQL),
     (topics.bot_windows_from_topics, ref.BOT_WINDOWS_SQL), (topics.bot_verdict, ref.ALL_VERDICTS_SQL),
-    (topics.category_sets, ref.WINDOW_CATEGORY_SETS_SQL), (topics.sliding_profiles, ref.STRICT_MINUTE_PROFILES_SQL),
+    (topics.category_sets, ref.WINDOW_CATEGORY_SETS_SQL), (topics.event_totals, ref.WINDOW_TOTALS_SQL),
+    (topics.category_counts, ref.WINDOW_CATEGORY_COUNTS_SQL),
+    (topics.effective_views, ref.WINDOW_EFFECTIVE_VIEWS_SQL),
+    (topics.click_view_ratio, ref.WINDOW_CLICK_RATIOS_SQL), (topics.rule_event_rate, ref.RATE_RULE_SQL),
+    (topics.rule_category_spread, ref.CATEGORY_RULE_SQL), (topics.rule_click_ratio, ref.RATIO_RULE_SQL),
+    (topics.bot_rows, ref.BOT_ROWS_SQL), (topics.sliding_profiles, ref.STRICT_MINUTE_PROFILES_SQL),
     (topics.arrival_time_profiles, ref.ARRIVAL_PROFILES_SQL), (topics.long_window_bots, ref.LONG_WINDOW_BOTS_SQL),
     (topics.verdicts_per_profile, ref.FLAGGED_PER_PROFILE_SQL),
     (events.day_scale_bots_on_events, ref.DAY_SCALE_EVENTS_SQL), (events.id_to_ip, ref.ID_TO_IP_SQL),
