@@ -16,7 +16,8 @@ PAIRS = [
     (topics.effective_views, ref.WINDOW_EFFECTIVE_VIEWS_SQL),
     (topics.click_view_ratio, ref.WINDOW_CLICK_RATIOS_SQL), (topics.rule_event_rate, ref.RATE_RULE_SQL),
     (topics.rule_category_spread, ref.CATEGORY_RULE_SQL), (topics.rule_click_ratio, ref.RATIO_RULE_SQL),
-    (topics.bot_rows, ref.BOT_ROWS_SQL), (topics.sliding_profiles, ref.STRICT_MINUTE_PROFILES_SQL),
+    (topics.bot_rows, ref.BOT_ROWS_SQL), (topics.click_view_counts, ref.WINDOW_COUNTS_SQL),
+    (topics.ctr_rows, ref.WINDOW_RATIOS_SQL), (topics.sliding_profiles, ref.STRICT_MINUTE_PROFILES_SQL),
     (topics.arrival_time_profiles, ref.ARRIVAL_PROFILES_SQL), (topics.long_window_bots, ref.LONG_WINDOW_BOTS_SQL),
     (topics.verdicts_per_profile, ref.FLAGGED_PER_PROFILE_SQL),
     (events.day_scale_bots_on_events, ref.DAY_SCALE_EVENTS_SQL), (events.id_to_ip, ref.ID_TO_IP_SQL),
