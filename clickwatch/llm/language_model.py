@@ -92,7 +92,7 @@ class NgramTrie:
     def build(cls, words: np.ndarray, counts: np.ndarray, contexts: np.ndarray, pairs: np.ndarray,
               pair_n: np.ndarray, total: float) -> NgramTrie:
         at = np.searchsorted(words, contexts)
-        context_of = np.full(len(words), -1, dtype=np.int32)
+        context_of = np.full(len(words) + 1, -1, dtype=np.int32)
         context_of[at] = np.arange(len(contexts))
         own = counts[at].astype(float)
         first, second = pairs // len(contexts), pairs % len(contexts)
@@ -101,10 +101,13 @@ class NgramTrie:
         pairs, first, second, pair_n, alone = pairs[kept], first[kept], second[kept], pair_n[kept], alone[kept]
         given = (pair_n - DISCOUNT) / own[first]
         rest = np.clip(1 - np.bincount(first, weights=given, minlength=len(contexts)), 1e-9, 1)
-        def quantised(p):
+
+        def quantised(p: np.ndarray) -> np.ndarray:
             return np.round(np.clip(-np.log10(p), 0, LOWEST) * 65535 / LOWEST).astype(np.uint16)
-        return cls(EliasFano.encode(words), counts, context_of, EliasFano.encode(pairs.astype(np.uint64)),
-                   quantised(np.minimum(given + rest[first] * alone, 1)), quantised(rest), len(contexts), total)
+
+        # One more entry each, which is what place -1 reads for words outside the trie.
+        return cls(EliasFano.encode(words), np.append(counts, 0), context_of, EliasFano.encode(pairs.astype(np.uint64)),
+                   quantised(np.minimum(given + rest[first] * alone, 1)), np.append(quantised(rest), 0), len(contexts), total)
 
     def save(self, path: str) -> None:
         """All levels as one file of plain arrays, and the places of the arrays in it."""
