@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 # Prefixes of the two address families the traffic generator uses.
 USER_PREFIX = "172.10"
-BOT_PREFIX = "172.20"
 
 
 def id_to_ip(user_id: Column, prefix: str = USER_PREFIX) -> Column:

@@ -16,7 +16,7 @@ def epoch_text_to_seconds(text: Column) -> Column:
     rejected, so this never raises under ANSI mode.
     """
     digits = F.regexp_replace(text, r"^0+(?=[0-9])", "")
-    in_form = text.rlike(r"^[0-9]+$") & (F.length(digits) <= 12)
+    in_form = text.rlike(r"\A[0-9]+\z") & (F.length(digits) <= 12)
     value = F.when(in_form, digits).cast("bigint")
     return F.when(value <= F.lit(MAX_EPOCH_SECONDS), value)
 
@@ -38,6 +38,6 @@ def floor_to(seconds: Column, step: int) -> Column:
 
 
 def last_header_text(headers: Column, name: str) -> Column:
-    """UTF-8 text of the last header called ``name``; null when there is none."""
+    """Text of the last header called ``name``; null when there is none or it is not UTF-8."""
     matching = F.filter(headers, lambda h: h["key"] == F.lit(name))
-    return F.decode(F.try_element_at(matching, F.lit(-1))["value"], "UTF-8")
+    return F.try_validate_utf8(F.try_element_at(matching, F.lit(-1))["value"].cast("string"))

@@ -37,18 +37,15 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centres).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (the least node id) for every node of an undirected edge list ``u, v``."""
     shared_dir(edges.sparkSession)
     e = edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = _small_star(_large_star(e)).checkpoint()
         changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
         e = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.col("u")).alias("component"))
 

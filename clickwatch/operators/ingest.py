@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwatch.functions.json import is_json_object, object_fields, object_without_keys
+from clickwatch.functions.json import field_text, is_json_object, object_fields, object_without_keys
 from clickwatch.functions.rows import keep_where
 from clickwatch.functions.times import epoch_text_to_seconds
 
@@ -54,9 +54,9 @@ def parse_events(lines: DataFrame, value_col: str = "value",
     fields. The line itself stays in ``value_col``.
     """
     df = lines.withColumn("_parsed", object_fields(value_col, settings.fields))
-    df = df.withColumn("is_object", is_json_object(F.col(value_col), F.col("_parsed")))
+    df = df.withColumn("is_object", is_json_object(F.col("_parsed")))
     for name in settings.fields:
-        df = df.withColumn(name, F.when(F.col("is_object"), F.col("_parsed")[name]))
+        df = df.withColumn(name, field_text(F.col("_parsed"), name))
     return df.drop("_parsed")
 
 

@@ -95,8 +95,8 @@ def threshold_fit(verdicts: DataFrame, labels: DataFrame) -> DataFrame:
     precision = F.when(F.col("pp") > 0, F.col("tp") / F.col("pp")).otherwise(F.lit(0.0))
     recall = F.when(F.col("all_bots") > 0, F.col("tp") / F.col("all_bots")).otherwise(F.lit(0.0))
     scored = scored.withColumn("precision", precision.cast("double")).withColumn("recall", recall.cast("double"))
-    f1 = F.when(F.col("tp") > 0, 2 * F.col("precision") * F.col("recall")
-                / (F.col("precision") + F.col("recall"))).otherwise(F.lit(0.0))
+    # From whole numbers, so that equal scores are equal and the smallest threshold wins.
+    f1 = F.when(F.col("tp") > 0, 2 * F.col("tp") / (F.col("pp") + F.col("all_bots"))).otherwise(F.lit(0.0))
     scored = scored.withColumn("f1", f1.cast("double"))
     best = F.min(F.struct((-F.col("f1")).alias("neg_f1"), F.col("m").alias("threshold"),
                           "precision", "recall", "f1")).alias("b")
@@ -110,6 +110,11 @@ FEATURES = ("f_volume", "f_click_share", "f_categories", "f_peak", "f_peak_categ
             "f_peak_ratio", "f_rate")
 
 
+# Without labels, people are expected at the mean of all traffic and bots two spreads above it, in every feature.
+PRIOR = {"human": 0.0, "bot": 2.0}
+PRIOR_LABELS = 5.0
+
+
 def traffic_features(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per-ip features from traffic alone (never from the address text)."""
     totals = events.groupBy("ip").agg(
@@ -136,7 +141,8 @@ def leave_one_out_scores(features: DataFrame, labels: DataFrame) -> DataFrame:
     Features are standardised over all ips with traffic. For each labeled
     ip the bot and human centroids are recomputed without it, exactly, by
     subtracting its own row from the class sums; its score is
-    ``d_human / (d_human + d_bot)`` of its distances to them, in [0, 1].
+    ``d_human / (d_human + d_bot)`` of its distances to them, in [0, 1]. With
+    few labels the centroids stay near where people and bots are expected.
     """
     # The model's parameters are a few numbers: one row of feature means and
     # spreads, and one row of sums per class.
@@ -158,14 +164,14 @@ def leave_one_out_scores(features: DataFrame, labels: DataFrame) -> DataFrame:
         n = F.lit(float(row["n"]) if row else 0.0) - own
         total = None
         for c in FEATURES:
-            centroid = (F.lit(float(row[f"s_{c}"]) if row else 0.0) - own * F.col(c)) / n
+            centroid = (F.lit(float(row[f"s_{c}"]) if row else 0.0) - own * F.col(c) + PRIOR_LABELS * PRIOR[cls]) \
+                / (n + PRIOR_LABELS)
             part = (F.col(c) - centroid) * (F.col(c) - centroid)
             total = part if total is None else total + part
-        return F.when(n > 0, total)
+        return total
 
     dh, db = F.sqrt(dist2("human")), F.sqrt(dist2("bot"))
-    score = (F.when(dh.isNull() | db.isNull(), F.lit(0.5))
-             .when(dh + db == 0, F.lit(0.5)).otherwise(dh / (dh + db)))
+    score = F.when(dh + db == 0, F.lit(0.5)).otherwise(dh / (dh + db))
     return lab.select("ip", "label", score.alias("score"))
 
 

@@ -154,7 +154,8 @@ def sweep_segments(events: DataFrame, settings: DetectionSettings,
     points = (changes.withColumn("chunk", F.floor(F.col("s") / lit(C)).cast("bigint"))
               .groupBy("ip", "chunk", "s")
               .agg(F.sum("dc").alias("dc"), F.sum("dv").alias("dv"), F.sum("dk").alias("dk"))
-              .repartition("ip", "chunk"))
+              # As a struct, a null ip is a key like any other.
+              .withColumn("ip", F.struct("ip")).repartition("ip", "chunk"))
     # Chunk totals, the join and the running sums all use this one
     # (ip, chunk) partitioning of the points. The totals read every column
     # (the last change point too), so both branches share one shuffle.
@@ -170,7 +171,7 @@ def sweep_segments(events: DataFrame, settings: DetectionSettings,
     run = Window.partitionBy("ip", "chunk").orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
     order = Window.partitionBy("ip", "chunk").orderBy("s")
     seg = (points.join(offsets, ["ip", "chunk"])
-           .select("ip", F.col("s").alias("seg_start"),
+           .select("ip.ip", F.col("s").alias("seg_start"),
                    F.coalesce(F.lead("s").over(order), (F.col("chunk") + 1) * lit(C)).alias("seg_end"),
                    (F.sum("dc").over(run) + F.col("oc")).alias("clicks"),
                    (F.sum("dv").over(run) + F.col("ov")).alias("views"),

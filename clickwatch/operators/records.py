@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwatch.functions.json import is_json_object, object_fields
+from clickwatch.functions.json import is_scalar_field, json_field_text
 from clickwatch.functions.rows import keep_where
 from clickwatch.functions.times import epoch_seconds_utc, epoch_text_to_seconds, last_header_text
 
@@ -31,9 +31,9 @@ def event_indicators(records: DataFrame, click_topic: str = CLICK_TOPIC,
 
 
 def category_text(value: Column, field: str = CATEGORY_FIELD) -> Column:
-    """The body's category as text; null if absent, JSON null or not an object."""
-    parsed = object_fields(value, [field])
-    return F.when(is_json_object(value, parsed), parsed[field])
+    """The body's category as text; null unless the body is an object that has it as a number or text."""
+    text = json_field_text(value, field)
+    return F.when(is_scalar_field(value, field, text), text)
 
 
 def extract_category(records: DataFrame, field: str = CATEGORY_FIELD) -> DataFrame:
@@ -73,9 +73,3 @@ def topic_events(records: DataFrame, clock: str = "event", click_topic: str = CL
         category_text(F.col("value")).alias("category_id"),
         *indicator_columns(F.col("topic"), click_topic, view_topic))
     return keep_where(df, F.col("category_id").isNotNull() & F.col("event_time").isNotNull())
-
-
-def with_event_timestamp(events: DataFrame, seconds_col: str = "event_time",
-                         name: str = "event_ts") -> DataFrame:
-    """Add a TIMESTAMP column for event-time windows and watermarks."""
-    return events.withColumn(name, F.timestamp_seconds(F.col(seconds_col)))

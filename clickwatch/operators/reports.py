@@ -150,10 +150,6 @@ def bot_episodes(flagged: DataFrame, step_s: int = 1, chunk_s: int = 3600) -> Da
         .drop("episode"))
 
 
-def arrival_hour(ts_col: str) -> F.Column:
-    return floor_to(epoch_seconds_utc(F.col(ts_col)), 3600)
-
-
 def first_flag_delay(events: DataFrame, flagged: DataFrame) -> DataFrame:
     """Per flagged ip: first event, first flagged window end, and the seconds between."""
     first_seen = events.groupBy("ip").agg(F.min("event_time").alias("first_seen"))

@@ -3,17 +3,11 @@
 * Distinct ips per minute: HyperLogLog++ (``approx_count_distinct``),
   merged map-side, so ips never shuffle.
 * Ratio quantiles per hour: Spark's percentile sketch.
-* Heavy hitters per hour: a Misra-Gries summary of ``k`` counters per hour
-  and partition, built inside each task and merged by one aggregation. Each
-  summary undercounts an ip by at most ``N_partition / (k + 1)``, so the
-  merged estimate is within ``N / (k + 1)`` of the exact count.
+* Heavy hitters per hour: exact counts, which cost no more than a summary here.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,37 +29,14 @@ def ctr_quantiles_by_hour(ratios: DataFrame, accuracy: int = 10_000) -> DataFram
                     F.col("q")[2].alias("p99")))
 
 
-def _misra_gries(k: int):
-    def summarise(batches):
-        summary: dict = {}
-        for pdf in batches:
-            for hour, grp in pdf.groupby("hour", sort=False):
-                counts = grp["ip"].value_counts()
-                cur = summary.get(hour)
-                merged = counts if cur is None else cur.add(counts, fill_value=0)
-                if len(merged) > k:
-                    cut = merged.nlargest(k + 1).iloc[-1]
-                    merged = merged[merged > cut] - cut
-                summary[hour] = merged
-        for hour, s in summary.items():
-            yield pd.DataFrame({"hour": hour, "ip": s.index.astype(object),
-                                "cnt": s.values.astype("int64")})
-    return summarise
-
-
-def heavy_hitters_by_hour(events: DataFrame, share: float = 0.01, error: float = 0.0005) -> DataFrame:
-    """Ips carrying at least ``share`` of an hour's events, with estimated counts.
+def heavy_hitters_by_hour(events: DataFrame, share: float = 0.01) -> DataFrame:
+    """Ips carrying at least ``share`` of an hour's events, with their event counts.
 
-    With ``k = ceil(1 / error)`` counters, every estimate lies within
-    ``error * N`` below the true count; ips are reported from an estimate
-    of ``(share - error) * N``, so none with at least ``share * N`` events
-    is missed and none below ``(share - 2 * error) * N`` is reported.
+    Each task first counts its own ``(hour, ip)`` pairs, so what is shuffled is
+    one number per pair and task, and the counts are exact.
     """
-    k = math.ceil(1 / error)
-    timed = events.select(floor_to(F.col("event_time"), 3600).alias("hour"), "ip")
-    partial = timed.mapInPandas(_misra_gries(k), "hour bigint, ip string, cnt bigint")
-    est = partial.groupBy("hour", "ip").agg(F.sum("cnt").alias("est"))
-    totals = timed.groupBy("hour").agg(F.count("*").alias("n"))
-    return (est.join(totals, "hour")
-            .filter(F.col("est") >= F.lit(share - error) * F.col("n"))
-            .select("hour", "ip", F.col("est").cast("double").alias("est_events")))
+    counts = (events.groupBy(floor_to(F.col("event_time"), 3600).alias("hour"), "ip")
+              .agg(F.count("*").alias("n")))
+    totals = counts.groupBy("hour").agg(F.sum("n").alias("total"))
+    return (counts.join(totals, "hour").filter(F.col("n") >= F.lit(share) * F.col("total"))
+            .select("hour", "ip", F.col("n").cast("double").alias("est_events")))

@@ -52,11 +52,7 @@ def write_ctr_text(spark: SparkSession, base_dir: str) -> DataFrame:
     w = res.writes_of(read_table(spark, base_dir, "result_writes"), "ctr").filter(
         F.col("namespace") == "dstream")
     tables.write_ctr_text(w, out)
-    back = tables.read_ctr_text(spark, out)
-    ranked = w.withColumn("line_no", F.row_number().over(
-        Window.partitionBy("window_end").orderBy("write_id")).cast("bigint"))
-    return back.join(ranked.select("window_end", "line_no", "write_id"), ["window_end", "line_no"]) \
-        .select("write_id", "window_end", "line")
+    return tables.read_ctr_text(spark, out)
 
 
 def write_result_table(spark: SparkSession, base_dir: str, run: str | None = None) -> DataFrame:
@@ -65,9 +61,7 @@ def write_result_table(spark: SparkSession, base_dir: str, run: str | None = Non
     root = run_dir(spark, "tables")
     w = (read_table(spark, base_dir, "result_writes").filter(F.col("table_name") == "ctr")
          .select("namespace", "write_id", "ip", "ctr", epoch_seconds_utc(F.col("window_end")).alias("window_end")))
-    names = [r[0] for r in w.select("namespace").distinct().limit(101).collect()]
-    if len(names) > 100:
-        raise ValueError("too many namespaces for one table per namespace")
+    names = [r[0] for r in w.select("namespace").distinct().toLocalIterator()]
     parts = []
     for name in sorted(n for n in names if n is not None):
         db = f"{name}_{run}"
@@ -106,18 +100,15 @@ def lines_to_live_tables(spark: SparkSession, base_dir: str, as_of: int = AS_OF,
     """
     root = run_dir(spark, "lines-to-live")
     ingested = _ingested(spark, base_dir)
-    ing.dead_letters(ingested).select("source_file", "line_no", "reject_reason", "raw") \
+    ingested.write.parquet(f"{root}/ingested")
+    ingested = spark.read.parquet(f"{root}/ingested")
+    ingested.filter(F.col("reject_reason").isNotNull()).select("source_file", "line_no", "reject_reason", "raw") \
         .write.parquet(f"{root}/dead_letters")
-    write_topic_records(routed_to_records(ing.routed_events(ingested)), f"{root}/topics")
+    write_topic_records(routed_to_records(ingested.filter(F.col("reject_reason").isNull())), f"{root}/topics")
     events = topic_events(parquet_topics(spark, f"{root}/topics"))
     scored = detect_windows(events, DEFAULT_SETTINGS)
-    scored.select("ip", "ctr", "window_end").write.parquet(f"{root}/ctr")
-    scored.filter(F.col("is_bot")).select("ip", "window_end").write.parquet(f"{root}/bots")
+    scored.select("ip", "ctr", "window_end", "is_bot").write.parquet(f"{root}/windows")
     live = res.live_filter(as_of, ttl_s)
-    ratios = spark.read.parquet(f"{root}/ctr").filter(live)
-    latest = ratios.groupBy("ip").agg(F.max(F.struct("window_end", "ctr")).alias("w"))
-    bots = spark.read.parquet(f"{root}/bots").filter(live).select("ip").distinct() \
-        .withColumn("is_bot", F.lit(True))
-    return (latest.join(bots, "ip", "left")
-            .select("ip", F.col("w.ctr").alias("ctr"), F.col("w.window_end").alias("ratio_window_end"),
-                    F.coalesce(F.col("is_bot"), F.lit(False)).alias("is_bot")))
+    ratios = spark.read.parquet(f"{root}/windows").filter(live)
+    latest = ratios.groupBy("ip").agg(F.max(F.struct("window_end", "ctr")).alias("w"), F.bool_or("is_bot").alias("is_bot"))
+    return latest.select("ip", F.col("w.ctr").alias("ctr"), F.col("w.window_end").alias("ratio_window_end"), "is_bot")

@@ -71,14 +71,10 @@ def settings_from_row(row) -> DetectionSettings:
 def load_profiles(profiles: DataFrame) -> dict[str, DetectionSettings]:
     """Read a settings-profile table (one row per named profile).
 
-    The table is configuration, a handful of rows, so it is brought to the
-    driver; an oversized table is refused rather than collected.
+    The table is configuration; its rows are brought to the driver one at a time.
     """
-    limit = 1000
-    rows = profiles.select("profile", *SETTINGS_COLUMNS).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"a settings table holds at most {limit} profiles")
-    return {r["profile"]: settings_from_row(r) for r in rows}
+    return {r["profile"]: settings_from_row(r)
+            for r in profiles.select("profile", *SETTINGS_COLUMNS).toLocalIterator()}
 
 
 def load_profile(profiles: DataFrame, name: str) -> DetectionSettings:

@@ -45,10 +45,3 @@ def wire_line(unix_time, category_id, ip, type_, extra: dict | None = None):
     for name, col in (extra or {}).items():
         fields.append(col.alias(name))
     return F.to_json(F.struct(*fields))
-
-
-def events_to_lines(events: DataFrame, prefix: str = USER_PREFIX) -> DataFrame:
-    """Clicks and views of the table rendered as wire lines: ``event_id, value``."""
-    b = bind_events(events, prefix).filter(F.col("type").isin("click", "view"))
-    return b.select("event_id", wire_line(F.col("unix_time"), F.col("category_id"),
-                                          F.col("ip"), F.col("type")).alias("value"))

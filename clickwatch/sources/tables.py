@@ -6,32 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables a data folder holds, one parquet dataset each.
 AD_TABLES = ("raw_lines", "topic_records", "result_writes", "ip_labels", "rule_profiles", "events")
-# Tables whose rows grow with the traffic; the others are small lookup tables.
-EVENT_TABLES = ("raw_lines", "topic_records", "result_writes", "events")
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has task slots.
+def read_table(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """A named table of ``base_dir``; columns are pruned by the plans that use it.
 
-    A single large row group is read by one task, and all per-row work
-    (JSON parsing, window expansion, partial aggregation) would stay in it.
-    Inputs of many files already split into enough partitions and pass
-    through unchanged.
+    ``partitions`` spreads the rows evenly over that many tasks, at the price
+    of a shuffle; it helps only where one row group holds all of a table.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (Spark Connect) leave partitioning to the server.
-        return df
-    return df.repartition(slots) if parts < slots else df
-
-
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A named table of ``base_dir``; columns are pruned by the plans that use it."""
     df = spark.read.parquet(table_path(base_dir, name))
-    return spread(df) if name in EVENT_TABLES else df
+    return df.repartition(partitions) if partitions else df

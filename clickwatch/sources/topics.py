@@ -115,7 +115,3 @@ def write_kafka(records: DataFrame, bootstrap_servers: str, options: dict | None
     for k, v in (options or {}).items():
         w = w.option(k, v)
     w.save()
-
-
-def arrival_seconds(records: DataFrame) -> Column:
-    return epoch_seconds_utc(records["timestamp"])

@@ -20,7 +20,7 @@ from clickwatch.settings import DetectionSettings
 from clickwatch.sources.batch_log import BatchLog
 from clickwatch.sources.event_log import number_lines, stream_event_log
 from clickwatch.streaming.detect import (
-    partitions_for_start, profile_stream, score_windows, use_batch_watermark_for_late_rows,
+    settings_for_start, profile_stream, score_windows,
 )
 
 PROFILE_COLUMNS = ("ip", "window_start", "window_end", "clicks", "views", "n_events",
@@ -37,7 +37,6 @@ def start_tumbling_profiles(spark: SparkSession, log_root: str, out_root: str, c
                             settings: DetectionSettings, max_ahead_s: int = 3600,
                             trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the tumbling-profile stream, one new file per micro-batch."""
-    use_batch_watermark_for_late_rows(spark)
     lines = stream_event_log(spark, log_root, max_files_per_trigger=1)
     profiles = profile_stream(line_events(lines, max_ahead_s), settings, settings.watermark_s)
     log = BatchLog(spark, out_root)
@@ -45,7 +44,7 @@ def start_tumbling_profiles(spark: SparkSession, log_root: str, out_root: str, c
     def handle(batch: DataFrame, batch_id: int) -> None:
         log.write(batch_id, {"profiles": score_windows(batch, settings).select(*PROFILE_COLUMNS)})
 
-    with partitions_for_start(spark, state_partitions):
+    with settings_for_start(spark, state_partitions):
         return (profiles.writeStream.outputMode("append").foreachBatch(handle)
                 .option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": f"{settings.slide_s} seconds"})).start())
@@ -100,6 +99,6 @@ def start_late_event_report(spark: SparkSession, log_root: str, out_root: str, c
         finally:
             batch.unpersist()
 
-    with partitions_for_start(spark, partitions):
+    with settings_for_start(spark, partitions):
         return (lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
                 .trigger(**(trigger or {"processingTime": f"{settings.slide_s} seconds"})).start())
