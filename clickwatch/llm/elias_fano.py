@@ -39,28 +39,31 @@ class EliasFano:
         place = np.argmax(np.cumsum(inside == 0, axis=1, dtype=np.uint8) == (number - self.zeros[word])[:, None], axis=1)
         return np.where(number > 0, 64 * word + place + 1 - number, 0)
 
-    def successor(self, wanted: np.ndarray) -> np.ndarray:
-        """For each wanted value the place of the least value that is not smaller."""
+    def _locate(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each value's successor, and whether the value itself is there."""
         high = (wanted >> np.uint64(self.shift)).astype(np.int64)
         last = int(self.zeros[-1])
         inside = high < last
         high = np.minimum(high, last - 1)
-        at, end = self._behind_zero(high), self._behind_zero(high + 1)
         low = wanted & np.uint64((1 << self.shift) - 1)
+        at = self._behind_zero(high)
         while True:
-            smaller = (at < end) & (self.low[np.minimum(at, self.size - 1)] < low)
+            # A one at this place of the bit vector: the value here has the same high part.
+            place = at + high
+            same = (self.bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
+            own = self.low[np.minimum(at, self.size - 1)]
+            smaller = same & (own < low)
             if not smaller.any():
-                return np.where(inside, at, self.size)
+                return np.where(inside, at, self.size), inside & same & (own == low)
             at = at + smaller
 
+    def successor(self, wanted: np.ndarray) -> np.ndarray:
+        """For each wanted value the place of the least value that is not smaller."""
+        return self._locate(wanted)[0]
+
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The place of each wanted value, or -1."""
         if not self.size or not len(wanted):
             return np.full(len(wanted), -1)
-        at = self.successor(wanted)
-        held = np.minimum(at, self.size - 1)
-        high = (wanted >> np.uint64(self.shift)).astype(np.int64)
-        same = (at < self.size) & (self.low[held] == wanted & np.uint64((1 << self.shift) - 1))
-        # The successor may have a larger high part: then its place is behind the zero that ends this one.
-        same &= at < self._behind_zero(np.minimum(high, int(self.zeros[-1]) - 1) + 1)
-        return np.where(same, at, -1)
+        at, found = self._locate(wanted)
+        return np.where(found, at, -1)
