@@ -5,6 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 
+# _ONES[b, k]: the place of the one number k, from 0, in byte b.
+_ONES = np.argsort(np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little") == 0, axis=1,
+                   kind="stable")
+
+
 class EliasFano:
     """A sorted sequence: the low bits of each value in an array, the high parts in unary as one bit vector.
 
@@ -35,8 +40,14 @@ class EliasFano:
     def _behind_zero(self, number: np.ndarray) -> np.ndarray:
         """How many values stand before the zero of this number, counted from 1; none before zero 0."""
         word = np.clip(np.searchsorted(self.zeros, number) - 1, 0, len(self.bits) - 1)
-        inside = np.unpackbits(self.bits[word].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        place = np.argmax(np.cumsum(inside == 0, axis=1, dtype=np.uint8) == (number - self.zeros[word])[:, None], axis=1)
+        # First the byte of the word that has this zero, then its place in the byte.
+        inverse = (~self.bits[word]).view(np.uint8).reshape(-1, 8)
+        counts = np.cumsum(np.bitwise_count(inverse), axis=1, dtype=np.int64)
+        wanted = number - self.zeros[word]
+        byte = np.minimum((counts < wanted[:, None]).sum(axis=1), 7)
+        row = np.arange(len(number))
+        own = inverse[row, byte]
+        place = 8 * byte + _ONES[own, wanted - 1 - counts[row, byte] + np.bitwise_count(own)]
         return np.where(number > 0, 64 * word + place + 1 - number, 0)
 
     def _locate(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
