@@ -56,7 +56,8 @@ def with_neighbours(rows: DataFrame, key: str, ranges: int, *ties: str) -> DataF
         .groupBy("s.end_key").agg(F.collect_set(F.struct(F.col("s.to").alias("range_no"), "s.side")).alias("sent")))
     own = F.array(F.struct("range_no", F.lit(0).alias("side")))
     places = F.when(F.col("sent").isNull(), own).otherwise(F.concat(own, F.col("sent")))
-    return (ranged.join(sent, F.col(key).eqNullSafe(F.col("end_key")), "left")
+    # At most two rows for each range, so this side is small for any input.
+    return (ranged.join(F.broadcast(sent), F.col(key).eqNullSafe(F.col("end_key")), "left")
             .select(*rows.columns, F.explode(places).alias("sent_to"))
             .select(*rows.columns, "sent_to.range_no", "sent_to.side")
             .repartition(ranges, "range_no").sortWithinPartitions("range_no", "side", key, *ties))

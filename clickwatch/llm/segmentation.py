@@ -52,10 +52,13 @@ class Segmenter:
         self.by_id = {i: p for p, (i, _) in pieces.items()}
         self.byte_of = {i: b for b, i in enumerate(byte_ids)}
         self.words: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        self.split: dict[str, list[str]] = {}
         self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
         table = sorted((_hash(p), i, score) for p, (i, score) in pieces.items())
         # One more entry than there are pieces, so that every search lands inside.
         self.hashes = np.array([h for h, _, _ in table] + [2**64 - 1], dtype=np.uint64)
+        self.filled = np.zeros(1 << 20, dtype=bool)
+        self.filled[(self.hashes >> np.uint64(44)).astype(np.int64)] = True
         self.ids = np.array([i for _, i, _ in table] + [-1], dtype=np.int32)
         self.scores = np.array([s for _, _, s in table] + [-np.inf])
 
@@ -90,8 +93,11 @@ class Segmenter:
         for end in range(1, size + 1):
             lengths = np.arange(1, min(end, self.longest) + 1)
             wanted = hashes[:, end, None] - hashes[:, end - lengths] * _POWERS[lengths]
-            at = np.searchsorted(self.hashes, wanted)
-            known = self.hashes[at] == wanted
+            # Few substrings are pieces; most others are ruled out by the first bits of their hash.
+            likely = self.filled[(wanted >> np.uint64(44)).astype(np.int64)]
+            at, known = np.full(wanted.shape, -1), np.zeros(wanted.shape, dtype=bool)
+            at[likely] = np.searchsorted(self.hashes, wanted[likely])
+            known[likely] = self.hashes[at[likely]] == wanted[likely]
             score = np.where(known, self.scores[at], -np.inf)
             score[:, 0] = np.where(known[:, 0], score[:, 0], BYTE_SCORE * bytes_of[:, end - 1])
             first = best[:, end - lengths] + score
@@ -113,9 +119,8 @@ class Segmenter:
         if len(self.words) >= REMEMBERED_WORDS:
             self.words.clear()
             self.searched.clear()
-        new = set()
-        for text in texts:
-            new.update(self.units(text))
+        self.split = {text: self.units(text) for text in texts}
+        new = set(chain.from_iterable(self.split.values()))
         new = sorted([w for w in new if w not in self.words], key=len)
         while new:
             # Padded to the longest word of a batch, which bounds its memory.
@@ -153,7 +158,7 @@ class Segmenter:
         """
         if not text:
             return [], [{"score": 0.0, "changes": []}]
-        words = self.units(text)
+        words = self.split[text]
         units = [self.words[w] for w in words]
         ids = list(chain.from_iterable([u[0] for u in units]))
         # Only the words with the cheapest second choice can differ in the best segmentations of the whole text.
