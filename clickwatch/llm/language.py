@@ -114,7 +114,7 @@ def fit_language_filters(labelled: DataFrame, documents_per_language: int = 1500
     by_lang = Window.partitionBy("lang")
     frequent = (grams.withColumn("share", F.col("n") / F.sum("n").over(by_lang))
                 .withColumn("place", F.row_number().over(by_lang.orderBy(F.desc("n"), "gram")))
-                .filter(F.col("place") <= ngrams_per_language).toPandas())
+                .filter(F.col("place") <= ngrams_per_language).toArrow().to_pandas())
     most = frequent.groupby("gram")["share"].transform("max")
     typical = frequent[frequent["share"] >= 0.3 * most]
     return LanguageFilters.build({lang: g["gram"].to_numpy(np.int64).view(np.uint64)

@@ -181,14 +181,14 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = n + 0.5 * (distinct + 1)
 
-    in_trie = words.filter(F.col("n") >= WORD_SHARE * n).toPandas()
+    in_trie = words.filter(F.col("n") >= WORD_SHARE * n).toArrow().to_pandas()
     hashes, counts = in_trie["word"].to_numpy(np.int64).view(np.uint64), in_trie["n"].to_numpy(np.int64)
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
     contexts = hashes[counts >= max(2, CONTEXT_SHARE * n)]
     pairs = np.zeros((0, 2), dtype=np.int64)
     if len(contexts):
-        pairs = (pair_counts(train, contexts).filter(F.col("n") >= max(2, PAIR_SHARE * n)).toPandas()
+        pairs = (pair_counts(train, contexts).filter(F.col("n") >= max(2, PAIR_SHARE * n)).toArrow().to_pandas()
                  .sort_values("pair").to_numpy(np.int64))
     trie = NgramTrie.build(hashes, counts, contexts, pairs[:, 0], pairs[:, 1], total)
     name = f"ngram-trie-{uuid.uuid4().hex}"

@@ -96,7 +96,7 @@ def fit_sentence_scorer(labelled: DataFrame, documents: int = 5000, least_docume
     rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).dropna(subset=["toxic"])
     total = rows.count()
     draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 12) / F.lit(float(1 << 52))
-    bags = _bags(rows.filter(draw < documents / max(1, total)).select("text", "toxic")).toPandas()
+    bags = _bags(rows.filter(draw < documents / max(1, total)).select("text", "toxic")).toArrow().to_pandas()
     bags = bags[bags["ends"].map(len) > 0]
     if bags.empty:
         return SentenceScorer(np.zeros(0, np.int64), np.zeros(0), -8.0)
