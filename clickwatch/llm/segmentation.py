@@ -13,11 +13,12 @@ least are searched backward.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import math
 import os
 import re
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -49,11 +50,19 @@ class Segmenter:
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], n_best: int):
         self.pieces, self.byte_ids, self.n_best = pieces, byte_ids, n_best
         self.longest = max(map(len, pieces), default=1)
-        self.by_id = {i: p for p, (i, _) in pieces.items()}
-        self.byte_of = {i: b for b, i in enumerate(byte_ids)}
+        # Which characters follow each other in a piece, by the kinds of characters; kind 0 is in no such pair.
+        pairs = {(ord(a), ord(b)) for piece in pieces for a, b in pairwise(piece)}
+        members = sorted(set(chain.from_iterable(pairs)))
+        self.kinds = np.zeros(max(members, default=0) + 2, dtype=np.int16)
+        self.kinds[members] = np.arange(1, len(members) + 1)
+        self.joined = np.zeros((len(members) + 1,) * 2, dtype=bool)
+        for a, b in pairs:
+            self.joined[self.kinds[a], self.kinds[b]] = True
+        self.bytes_of = ({i: p.encode("utf-8", "surrogatepass") for p, (i, _) in pieces.items()}
+                         | {i: bytes((b,)) for b, i in enumerate(byte_ids)})
         self.words: dict[str, tuple[tuple[int, ...], float, float]] = {}
         self.split: dict[str, list[str]] = {}
-        self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}  # by word: its choices
         table = sorted((_hash(p), i, score) for p, (i, score) in pieces.items())
         # One more entry than there are pieces, so that every search lands inside.
         self.hashes = np.array([h for h, _, _ in table] + [2**64 - 1], dtype=np.uint64)
@@ -120,13 +129,32 @@ class Segmenter:
             self.words.clear()
             self.searched.clear()
         self.split = {text: self.units(text) for text in texts}
-        new = set(chain.from_iterable(self.split.values()))
-        new = sorted([w for w in new if w not in self.words], key=len)
+        unknown = [w for w in set(chain.from_iterable(self.split.values())) if w not in self.words]
+        parts = self.parts(unknown) if unknown else []
+        new = sorted({p for p in chain.from_iterable(parts) if p not in self.words}, key=len)
         while new:
             # Padded to the longest word of a batch, which bounds its memory.
             count = max(1, min(len(new), 4096, 200_000 // len(new[min(len(new), 4096) - 1])))
             self.forward(new[:count])
             new = new[count:]
+        for word, own in zip(unknown, parts):
+            if len(own) > 1:
+                ids, scores, gaps = zip(*[self.words[p] for p in own])
+                self.words[word] = tuple(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+        # What is remembered has no reference cycles; the collector need not visit it again and again.
+        gc.freeze()
+
+    def parts(self, words: list[str]) -> list[list[str]]:
+        """Each word cut wherever no piece reaches across. Words share such parts, each of which is searched once."""
+        text = "".join(words)
+        kinds = self.kinds[np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32),
+                                      len(self.kinds) - 1)]
+        ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+        cut = np.append(~self.joined[kinds[:-1], kinds[1:]], True)
+        cut[ends - 1] = True
+        cuts = np.flatnonzero(cut) + 1
+        parts = [text[a:b] for a, b in pairwise([0, *cuts.tolist()])]
+        return [parts[a:b] for a, b in pairwise([0, *(np.searchsorted(cuts, ends) + 1).tolist()])]
 
     @staticmethod
     def units(text: str) -> list[str]:
@@ -150,6 +178,15 @@ class Segmenter:
                 heapq.heappush(queue, (best[size] - best[start] - score - suffix, suffix + score, start, piece + ids))
         return found
 
+    def choices(self, word: str) -> list[tuple[float, tuple[int, ...]]]:
+        """The best segmentation of a word as remembered, then the next best, each with what it loses.
+
+        Of equally good ones the remembered one comes first.
+        """
+        best, top, _ = self.words[word]
+        others = [(max(0.0, top - score), ids) for score, ids in self.search(word) if ids != best]
+        return [(0.0, best)] + others[:self.n_best - 1]
+
     def encode(self, text: str) -> tuple[list[int], list[dict]]:
         """The ids of the best segmentation and all ``n_best`` ones, each as its score and changes to the best.
 
@@ -166,22 +203,18 @@ class Segmenter:
         for gap, i in heapq.nsmallest(self.n_best - 1, zip([u[2] for u in units], range(len(units)))):
             if gap == math.inf:
                 break
-            other = self.searched.get(words[i]) or self.searched.setdefault(words[i], self.search(words[i]))
+            other = self.searched.get(words[i]) or self.searched.setdefault(words[i], self.choices(words[i]))
             choices = heapq.nsmallest(self.n_best, (
-                (lost + units[i][1] - score, changes + ((i, own),) * (k > 0))
-                for lost, changes in choices for k, (score, own) in enumerate(other)))
+                (lost + own_lost, changes + ((i, own),) * (k > 0))
+                for lost, changes in choices for k, (own_lost, own) in enumerate(other)))
         total = math.fsum([u[1] for u in units])
         return ids, [{"score": total - lost, "changes": [{"word": i, "ids": list(own)} for i, own in changes]}
                      for lost, changes in choices]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a segmentation."""
-        try:
-            return "".join([self.by_id[i] for i in ids]).replace(BLANK, " ")[1:]
-        except KeyError:  # bytes of characters outside the vocabulary
-            data = b"".join([bytes((self.byte_of[i],)) if i in self.byte_of else
-                             self.by_id[i].encode("utf-8", "surrogatepass") for i in ids])
-            return data.decode("utf-8", "surrogatepass").replace(BLANK, " ")[1:]
+        data = b"".join(map(self.bytes_of.__getitem__, ids))
+        return data.decode("utf-8", "surrogatepass").replace(BLANK, " ")[1:]
 
 
 def load_pieces(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int]]:
