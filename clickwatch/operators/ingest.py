@@ -6,6 +6,7 @@ promoted fields are configurable; the defaults are the ad log's wire format.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickwatch.functions.json import field_text, is_json_object, object_fields, object_without_keys
 from clickwatch.functions.rows import keep_where
-from clickwatch.functions.times import epoch_text_to_seconds
+from clickwatch.functions.times import epoch_seconds_utc, epoch_text_to_seconds
 
 # Reject reasons in the order they are tested; the first that applies wins.
 REJECT_REASONS = (
@@ -148,9 +149,13 @@ def ingest_lines(lines: DataFrame, value_col: str = "value",
     have a null ``raw``. No line is dropped or duplicated.
     """
     df = classify_lines(lines, value_col, settings, arrival_col, max_ahead_s)
+    return _route_classified(df, lines.columns, value_col, settings)
+
+
+def _route_classified(df: DataFrame, columns: list[str], value_col: str, settings: IngestSettings) -> DataFrame:
     ok = F.col("reject_reason").isNull()
     return df.select(
-        *[c for c in lines.columns],
+        *columns,
         F.when(ok, route_column(F.col(settings.type_field), settings))
          .otherwise(F.lit(settings.default_route)).alias("topic"),
         F.when(ok, F.col(settings.key_field)).alias("ip"),
@@ -167,6 +172,28 @@ def dead_letters(ingested: DataFrame) -> DataFrame:
     return keep_where(ingested, F.col("reject_reason").isNotNull())
 
 
+def repair_dead_letters(lines: DataFrame, arrival_col: str, value_col: str = "value",
+                        settings: IngestSettings = DEFAULT_INGEST) -> DataFrame:
+    """The dead letters among ``lines``, routed again after two repairs.
+
+    A missing or bad time becomes the arrival time in whole seconds. A type
+    that differs from a known one only in ASCII case and surrounding spaces
+    becomes that type. The columns are those of :func:`ingest_lines` and
+    ``first_reason``, the reason before the repair; lines that were valid at
+    first are left out.
+    """
+    first = classify_lines(lines, value_col, settings).withColumnRenamed("reject_reason", "first_reason")
+    dead = keep_where(first, F.col("first_reason").isNotNull())
+    arrival = epoch_seconds_utc(F.col(arrival_col))
+    plain_type = F.translate(F.trim(F.col(settings.type_field)), string.ascii_uppercase, string.ascii_lowercase)
+    repaired = dead.withColumns({
+        "event_time": F.coalesce(F.col("event_time"), arrival),
+        settings.time_field: F.coalesce(F.col(settings.time_field), arrival.cast("string")),
+        settings.type_field: F.when(plain_type.isin(*settings.routes), plain_type).otherwise(F.col(settings.type_field)),
+    }).withColumn("reject_reason", reject_reason(settings))
+    return _route_classified(repaired, [*lines.columns, "first_reason"], value_col, settings)
+
+
 def routed_events(ingested: DataFrame) -> DataFrame:
     """Lines routed to a topic: the valid clicks and views."""
     return keep_where(ingested, F.col("reject_reason").isNull())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.functions.times import epoch_seconds_utc
+from clickwatch.operators.matching import with_latest_mark
 
 
 def _seconds(col: str) -> Column:
@@ -63,6 +64,25 @@ def upsert_bots(writes: DataFrame) -> DataFrame:
             .agg(F.max("window_end").alias("last_window_end"), F.count("*").alias("n_writes")))
 
 
+def compact_writes(writes: DataFrame, cutoff: int, ttl_s: int) -> DataFrame:
+    """The writes that a reader of the ratio or bot table can still see at ``cutoff`` or later.
+
+    Per namespace, table and ip these are the last write of each window that
+    ends after ``cutoff``, and of the older windows the newest one that is
+    still live. Both are the greatest of a group, so one aggregation finds
+    them. Writes without an ip are never read. All columns stay as written;
+    compacting again changes nothing.
+    """
+    end, at = F.col("window_end"), F.timestamp_seconds(F.lit(cutoff))
+    readable = writes.filter(F.col("table_name").isin("ctr", "bots") & F.col("ip").isNotNull()
+                             & (end > F.timestamp_seconds(F.lit(cutoff - ttl_s))))
+    order = ["window_end", "written_at", "write_id"]
+    others = [c for c in writes.columns if c not in (*order, "namespace", "table_name", "ip")]
+    last = F.max(F.struct(*order, *others)).alias("last")
+    return (readable.groupBy("namespace", "table_name", "ip", F.when(end > at, end).alias("open_window")).agg(last)
+            .select("namespace", "table_name", "ip", "last.*").select(*writes.columns))
+
+
 def live_bots(writes: DataFrame, as_of: int, ttl_s: int) -> DataFrame:
     """Bot table as read at ``as_of``: ips whose latest bot write is still live."""
     return (writes_of(writes, "bots").filter(live_filter(as_of, ttl_s))
@@ -89,6 +109,19 @@ def live_bots_by_write_time(writes: DataFrame, as_of: int, ttl_s: int) -> DataFr
             .withColumn("expires_at", F.col("last_written_at") + F.make_interval(secs=F.lit(ttl_s))))
 
 
+def blocked_events(events: DataFrame, writes: DataFrame, ttl_s: int) -> DataFrame:
+    """``events`` with ``blocked`` and ``last_written_at``: would the bot table have turned them away?
+
+    A write blocks its ip from the moment it was written until ``ttl_s``
+    seconds later. Events have whole seconds, so a write counts from the first
+    whole second it is visible in.
+    """
+    bots = writes.filter((F.col("table_name") == "bots") & F.col("ip").isNotNull()).select(
+        "ip", "written_at", (-F.floor(-F.unix_micros("written_at") / F.lit(1_000_000))).alias("event_time"))
+    return (with_latest_mark(events, bots, ["ip"], "event_time", ttl_s - 1, F.col("written_at"), "last_written_at")
+            .withColumn("blocked", F.col("last_written_at").isNotNull()))
+
+
 def bot_list_changes(writes: DataFrame, t1: int, t2: int, ttl_s: int) -> DataFrame:
     """Ips that entered (``added``) or left (``removed``) the live bot list between t1 and t2."""
     b = writes_of(writes, "bots")

@@ -128,8 +128,8 @@ def _topic_events_cte(clock: str = "event") -> str:
     else:
         t = "CAST(floor(epoch_us(\"timestamp\") / 1000000) AS BIGINT)"
     return f"""
-rk AS (SELECT topic, key, headers, "timestamp", {_KVS} AS kvs FROM topic_records),
-re AS (SELECT key AS ip, topic, {_RECORD_CATEGORY} AS category_id, {t} AS t FROM rk),
+rk AS (SELECT topic, "partition", "offset", key, headers, "timestamp", {_KVS} AS kvs FROM topic_records),
+re AS (SELECT key AS ip, topic, "partition", "offset", {_RECORD_CATEGORY} AS category_id, {t} AS t FROM rk),
 ev AS (SELECT * FROM re WHERE ip IS NOT NULL AND category_id IS NOT NULL AND t IS NOT NULL)
 """
 
@@ -189,7 +189,7 @@ ev AS (SELECT '172.10.' || CAST(user_id // 255 AS VARCHAR) || '.' || CAST(user_i
        FROM events WHERE event_type IN ('click', 'view'))""",
 ) + f"SELECT {_FLAGSHIP_COLS} FROM pr WHERE first_rule IS NOT NULL"
 
-# Result tables read at 2026-03-02 04:00:00 UTC with a 600 s time-to-live.
+# Result tables read at 2026-03-02 02:00:00 UTC with a 600 s time-to-live.
 _WRITES = """
 wr AS (SELECT write_id, namespace, table_name, ip, ctr, CAST(epoch(window_end) AS BIGINT) AS window_end,
               written_at FROM result_writes)
@@ -293,3 +293,51 @@ RATE_RULE_SQL = _DEFAULT + "SELECT ip, window_end, n_events, n_events > 1000 AS
 CATEGORY_RULE_SQL = _DEFAULT + "SELECT ip, window_end, n_categories, n_categories > 5 AS category_hit FROM pr"
 RATIO_RULE_SQL = _DEFAULT + "SELECT ip, window_end, ctr, ctr > 3.0 AS ratio_hit FROM pr"
 BOT_ROWS_SQL = _DEFAULT + "SELECT ip, window_end FROM pr WHERE first_rule IS NOT NULL AND ip IS NOT NULL"
+
+CLICKS_WITH_VIEWS_SQL = f"""
+WITH {_topic_events_cte()}
+SELECT c."partition", c."offset", c.ip, c.category_id, c.t AS click_time,
+       (SELECT max(v.t) FROM ev v WHERE v.topic = 'views' AND v.ip = c.ip AND v.category_id = c.category_id
+                                    AND v.t BETWEEN c.t - 600 AND c.t) AS view_time
+FROM ev c WHERE c.topic = 'clicks'
+"""
+
+BLOCKED_EVENTS_SQL = f"""
+WITH {_topic_events_cte()},
+bw AS (SELECT ip, epoch_us(written_at) AS us, written_at FROM result_writes
+       WHERE namespace = 'dstream' AND table_name = 'bots' AND ip IS NOT NULL),
+bl AS (SELECT e.topic, e."partition", e."offset", e.ip, e.t AS event_time,
+              (SELECT max(us) FROM bw WHERE bw.ip = e.ip AND us <= e.t * 1000000
+                                        AND e.t * 1000000 < us + 600000000) AS us FROM ev e)
+SELECT topic, "partition", "offset", ip, event_time, us IS NOT NULL AS blocked FROM bl
+"""
+
+COMPACTED_WRITES_SQL = """
+WITH last_of_window AS (
+  SELECT *, row_number() OVER (PARTITION BY namespace, table_name, ip, window_end
+                               ORDER BY written_at DESC, write_id DESC) AS nth
+  FROM result_writes WHERE ip IS NOT NULL AND table_name IN ('ctr', 'bots')),
+aged AS (SELECT *, epoch_us(window_end) <= 1772416800000000 AS is_old FROM last_of_window WHERE nth = 1),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY namespace, table_name, ip, is_old
+                                        ORDER BY window_end DESC) AS age FROM aged)
+SELECT write_id, namespace, table_name, ip, ctr, batch_id FROM ranked
+WHERE NOT is_old OR (age = 1 AND epoch_us(window_end) + 600000000 > 1772416800000000)
+"""
+
+REPLAYED_LINES_SQL = f"""
+WITH {LINES_CTE},
+fixed AS (SELECT *, coalesce(event_time, CAST(floor(epoch_us(arrived_at) / 1000000) AS BIGINT)) AS fixed_time,
+                 CASE WHEN regexp_full_match(type, ' *[cC][lL][iI][cC][kK] *') THEN 'clicks'
+                      WHEN regexp_full_match(type, ' *[vV][iI][eE][wW] *') THEN 'views' END AS fixed_topic
+          FROM cl WHERE reject_reason IS NOT NULL),
+judged AS (SELECT *, CASE WHEN NOT is_object THEN 'malformed_json'
+                          WHEN type IS NULL THEN 'missing_type'
+                          WHEN fixed_topic IS NULL THEN 'unknown_type'
+                          WHEN ip IS NULL THEN 'missing_ip'
+                          WHEN category_id IS NULL THEN 'missing_category' END AS remaining FROM fixed)
+SELECT source_file, line_no, reject_reason AS first_reason, remaining AS reject_reason,
+       CASE WHEN remaining IS NULL THEN fixed_topic ELSE 'nonvalid' END AS topic,
+       CASE WHEN remaining IS NULL THEN ip END AS ip,
+       CASE WHEN remaining IS NULL THEN fixed_time END AS event_time
+FROM judged
+"""

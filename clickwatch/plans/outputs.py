@@ -23,6 +23,7 @@ from clickwatch.settings import DEFAULT_SETTINGS
 from clickwatch.sources import results as tables
 from clickwatch.sources.event_log import read_event_log, write_event_log as append_lines
 from clickwatch.sources.events_table import bind_events, wire_line
+from clickwatch.sources.replay import publish_repaired, read_replayed
 from clickwatch.sources.tables import read_table
 from clickwatch.sources.topics import parquet_topics, routed_to_records, write_topics as write_topic_records
 from clickwatch.plans.results import AS_OF, TTL_S
@@ -112,3 +113,12 @@ def lines_to_live_tables(spark: SparkSession, base_dir: str, as_of: int = AS_OF,
     ratios = spark.read.parquet(f"{root}/windows").filter(live)
     latest = ratios.groupBy("ip").agg(F.max(F.struct("window_end", "ctr")).alias("w"), F.bool_or("is_bot").alias("is_bot"))
     return latest.select("ip", F.col("w.ctr").alias("ctr"), F.col("w.window_end").alias("ratio_window_end"), "is_bot")
+
+
+def replay_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dead letters repaired where their time or type allows it, published to their topics, and read back."""
+    out = run_dir(spark, "replay")
+    lines = read_table(spark, base_dir, "raw_lines").select("source_file", "line_no", "value", "arrived_at")
+    publish_repaired(ing.repair_dead_letters(lines, "arrived_at"), out, replay=0)
+    return read_replayed(spark, out).select("source_file", "line_no", "first_reason", "reject_reason", "topic", "ip",
+                                            "event_time", "body")

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwatch.operators import results as res
+from clickwatch.operators.records import topic_events
+from clickwatch.session import run_dir
+from clickwatch.sources.batch_log import BatchLog
 from clickwatch.sources.tables import read_table
 
-# Reading time of the live tables (2026-03-02 04:00:00 UTC) and an hour earlier.
+# Reading time of the live tables (2026-03-02 02:00:00 UTC) and an hour earlier.
 AS_OF = 1772416800
 HOUR_EARLIER = 1772413200
 TTL_S = 600
@@ -64,3 +68,23 @@ def namespace_reconciliation(spark: SparkSession, base_dir: str, as_of: int = AS
 def store_write_lag(spark: SparkSession, base_dir: str, late_s: int = 30) -> DataFrame:
     """How late result writes reach the store, per namespace, table and hour."""
     return res.store_write_lag(_writes(spark, base_dir), late_s)
+
+
+def events_blocked_by_bot_table(spark: SparkSession, base_dir: str, namespace: str = "dstream",
+                                ttl_s: int = TTL_S) -> DataFrame:
+    """Every click and view, and whether an ad server that reads the bot table would have turned it away."""
+    events = topic_events(read_table(spark, base_dir, "topic_records"), keep=("topic", "partition", "offset"))
+    writes = _writes(spark, base_dir).filter(F.col("namespace") == namespace)
+    return res.blocked_events(events, writes, ttl_s).select(
+        "topic", "partition", "offset", "ip", "event_time", "blocked", "last_written_at")
+
+
+def compact_result_log(spark: SparkSession, base_dir: str, cutoff: int = AS_OF, ttl_s: int = TTL_S) -> DataFrame:
+    """The stored log of both result tables, replaced by its compacted form and read back.
+
+    The new form is committed as a whole: a reader sees the log of before or of after.
+    """
+    log = BatchLog(spark, run_dir(spark, "result-log"))
+    writes = _writes(spark, base_dir)
+    log.write(0, {"writes": res.compact_writes(writes, cutoff, ttl_s).withColumnRenamed("batch_id", "stream_batch")})
+    return log.read_last("writes").withColumnRenamed("stream_batch", "batch_id").select(*writes.columns)

@@ -10,6 +10,7 @@ from clickwatch.operators import rules
 from clickwatch.operators.detection import (
     VERDICT_COLUMNS, detect_windows, flagged_windows, multi_profile_windows,
 )
+from clickwatch.operators.matching import with_latest_mark
 from clickwatch.settings import DEFAULT_SETTINGS, DetectionSettings, load_profile, load_profiles
 from clickwatch.sources import topics as tp
 from clickwatch.sources.tables import read_table
@@ -145,3 +146,16 @@ def verdicts_per_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def long_window_bots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged ip windows of ten minutes sliding by one second."""
     return flagged_windows(events_from_topics(spark, base_dir), LONG_WINDOW)
+
+
+def clicks_matched_to_views(spark: SparkSession, base_dir: str, reach_s: int = 600) -> DataFrame:
+    """Every click with the time of the latest view of the same ad category by the same ip, up to ten minutes before.
+
+    A click without one is on an ad that the address never saw.
+    """
+    records = _records(spark, base_dir)
+    clicks = rec.topic_events(records.filter(F.col("topic") == rec.CLICK_TOPIC), keep=("partition", "offset"))
+    views = rec.topic_events(records.filter(F.col("topic") == rec.VIEW_TOPIC))
+    return with_latest_mark(clicks, views, ["ip", "category_id"], "event_time", reach_s, F.col("event_time"),
+                            "view_time").select("partition", "offset", "ip", "category_id",
+                                                F.col("event_time").alias("click_time"), "view_time")

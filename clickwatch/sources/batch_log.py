@@ -71,4 +71,9 @@ class BatchLog:
         if schema:
             reader = reader.schema(schema)
         data = reader.option("basePath", f"{self.root}/{name}").load(f"{self.root}/{name}")
-        return data.join(F.broadcast(self.commits()), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return data.join(self.commits(), ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+    def read_last(self, name: str) -> DataFrame:
+        """The rows of the last committed batch alone, for an output that each batch replaces as a whole."""
+        batch_id = self.commits().agg(F.max("batch_id")).first()[0]
+        return self.read(name).filter(F.col("batch_id") == batch_id).drop("batch_id")

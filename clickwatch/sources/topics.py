@@ -30,23 +30,31 @@ TOPIC_RECORD_SCHEMA = T.StructType([
 TOPICS = ("clicks", "views")
 
 
+def kafka_options(bootstrap_servers: str, topics: Iterable[str] = TOPICS, starting_offsets: str = "latest",
+                  max_offsets_per_trigger: int | None = None, options: dict | None = None) -> dict[str, str]:
+    """Reader options of a topic subscription; ``options`` win over the others."""
+    found = {"kafka.bootstrap.servers": bootstrap_servers, "subscribe": ",".join(topics), "includeHeaders": "true",
+             "startingOffsets": starting_offsets}
+    if max_offsets_per_trigger is not None:
+        found["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return found | (options or {})
+
+
 def kafka_topics(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str] = TOPICS,
                  starting_offsets: str = "latest", options: dict | None = None,
-                 streaming: bool = True) -> DataFrame:
+                 streaming: bool = True, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to Kafka topics; key and value decoded as UTF-8 text.
 
     ``options`` pass through to the consumer (for example
     ``{"kafka.group.id": "detector"}``). Offsets are kept in the query's
     checkpoint, so a restart resumes where the last committed batch ended.
+    ``max_offsets_per_trigger`` bounds a micro-batch of a stream; without it, a
+    first start from the earliest offset takes the whole backlog as one batch.
     Needs the Spark Kafka connector on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
-    r = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-         .option("subscribe", ",".join(topics)).option("includeHeaders", "true")
-         .option("startingOffsets", starting_offsets))
-    for k, v in (options or {}).items():
-        r = r.option(k, v)
-    return r.load().select(
+    found = kafka_options(bootstrap_servers, topics, starting_offsets, max_offsets_per_trigger, options)
+    return reader.format("kafka").options(**found).load().select(
         "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"), "timestamp", F.col("timestampType").alias("timestamp_type"),
         "headers")
@@ -88,19 +96,20 @@ def header(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("key"), F.encode(value, "UTF-8").alias("value"))
 
 
-def routed_to_records(routed: DataFrame, extra_headers: dict[str, Column] | None = None) -> DataFrame:
+def routed_to_records(routed: DataFrame, extra_headers: dict[str, Column] | None = None,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Routed events as topic records: key = ip, value = body, event time in a header.
 
     The ``timestamp`` header carries the event time as decimal digits (the
     body no longer has it), ``type`` the routing type; ``extra_headers``
-    may add source positions.
+    may add source positions. The columns in ``keep`` stay beside the record.
     """
     hs = [header("timestamp", F.col("event_time").cast("string")),
           header("type", F.when(F.col("topic") == "clicks", F.lit("click")).otherwise(F.lit("view")))]
     for name, value in (extra_headers or {}).items():
         hs.append(header(name, value.cast("string")))
     return routed.select("topic", F.col("ip").alias("key"), F.col("body").alias("value"),
-                         F.array(*hs).alias("headers"))
+                         F.array(*hs).alias("headers"), *keep)
 
 
 def write_topics(records: DataFrame, path: str, mode: str = "append") -> None:
