@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.llm.elias_fano import EliasFano
-from clickwatch.llm.text import WORDS, lower_ascii, word_hashes
+from clickwatch.llm.text import SLICE_ROWS, WORDS, lower_ascii, word_hashes
 from clickwatch.session import run_dir
 
 # The end of a text is a token of its own, and also the context of the first word.
@@ -136,24 +136,33 @@ class NgramTrie:
         return cls(EliasFano(wl, wb, wz, shift, size), counts, context_of, EliasFano(pl, pb, pz, pair_shift, pair_size),
                    pair_scores, rest_scores, contexts, float(total[0]))
 
-    def score(self, words: np.ndarray) -> tuple[int, float, float, np.ndarray]:
-        """``n_known, base_score, score, others`` of a text's tokens.
+    def score(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``known, base_score, score``, one of each for each text, and which ``words`` are in the trie.
 
-        ``others`` are the words outside the trie. The scores lack the
-        logarithm of their single-word probability, which is the same for both.
+        ``words`` are the tokens of many texts in a row, which begin at
+        ``starts``. The scores lack the logarithm of the single-word
+        probability of words outside the trie, which is the same for both.
         """
-        at = self.words.find(words)
+        at = _find_repeated(self.words, words)
         known = at >= 0
         base = np.where(known, np.log10((self.counts[at] + 0.5) / self.total), 0.0)
         context = np.where(known, self.context_of[at], -1)
+        # All texts end with the same token, so what stands before a text is also its own end.
         before = np.roll(context, 1)
         rest = np.where(before >= 0, self.rest_scores[before] * (-LOWEST / 65535), 0.0)
         score = base + rest
         both = np.flatnonzero((before >= 0) & (context >= 0))
-        pair = self.pairs.find((before[both].astype(np.int64) * self.contexts + context[both]).astype(np.uint64))
+        pair = _find_repeated(self.pairs, (before[both].astype(np.int64) * self.contexts + context[both]).astype(np.uint64))
         found = pair >= 0
         score[both[found]] = self.pair_scores[pair[found]] * (-LOWEST / 65535)
-        return int(known.sum()), float(base.sum()), float(score.sum()), words[~known]
+        return (np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(base, starts),
+                np.add.reduceat(score, starts), known)
+
+
+def _find_repeated(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
+    """``level.find`` with one search for each distinct value, in ascending order."""
+    distinct, back = np.unique(wanted, return_inverse=True)
+    return level.find(distinct)[back]
 
 
 _TRIES: dict[str, NgramTrie] = {}
@@ -198,18 +207,20 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
 
     kept = [c for c in docs.columns if c != "text"]
     fields = "n_tokens long, n_known long, base_score double, score double, others array<long>"
-    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                found = tokens(text or "")
-                known, base, score, others = _trie(name).score(found)
-                rows.append((len(found), known, base, score, others.view(np.int64)))
-            new = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column("input")] + new,
-                                             ["input", "n_tokens", "n_known", "base_score", "score", "others"])
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                found = [tokens(text or "") for text in part.column("text").to_pylist()]
+                ends = np.cumsum([len(f) for f in found])
+                words = np.concatenate(found)
+                n_known, base, score, known = _trie(name).score(words, np.append(0, ends[:-1]))
+                others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~known)[ends - 1]), pa.int32()),
+                                                  pa.array(words[~known].view(np.int64)))
+                new = [pa.array(np.diff(ends, prepend=0)), pa.array(n_known), pa.array(base), pa.array(score), others]
+                yield pa.RecordBatch.from_arrays([part.column("input")] + new,
+                                                 ["input", "n_tokens", "n_known", "base_score", "score", "others"])
 
     kept_types = docs.select(F.struct(*kept).alias("input"), "text")
     (kept_types.mapInArrow(run, f"input {kept_types.schema['input'].dataType.simpleString()}, {fields}")

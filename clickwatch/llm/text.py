@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 # A word is a run of anything but ASCII white space; Java and Python read the pattern alike.
 WORD = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD)
-_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Rows of one Arrow batch that are turned into Python objects at a time.
 SLICE_ROWS = 256
 # A worker that remembers the hashes of this many words forgets them before it adds more.
@@ -27,7 +26,10 @@ _WORD_HASHES: dict[str, int] = {}
 
 def lower_ascii(text: str) -> str:
     """``text`` with A-Z in lower case and every other character as it is."""
-    return text.lower() if text.isascii() else text.translate(_LOWER)
+    if text.isascii():
+        return text.lower()
+    # In bytes, lower() knows A-Z alone.
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
 
 
 def word_hashes(words: list[str]) -> np.ndarray:

@@ -249,7 +249,7 @@ def test_pair_probabilities_sum_to_one():
 
     def given(word, context):
         # What the unknown word and the context themselves cost is taken off.
-        whole, pair = (trie.score(np.array(x, np.uint64))[2] for x in ([unknown, context, word], [unknown, word]))
+        whole, pair = (trie.score(np.array(x, np.uint64), np.array([0]))[2][0] for x in ([unknown, context, word], [unknown, word]))
         alone = {w: np.log10((c + 0.5) / total) for w, c in zip(words, counts)}
         return 10 ** (whole - pair + alone[word] - alone[context])
 
