@@ -52,6 +52,16 @@ def decode_records(records: DataFrame) -> DataFrame:
             .withColumn("event_time", header_event_time(F.col("headers"))))
 
 
+def second_counts(events: DataFrame) -> DataFrame:
+    """Detection events with equal ip, second and category as one row with their clicks and views.
+
+    Profiles of these rows equal those of the events. A query that uses the
+    events twice reads and parses them once, because both uses share the
+    shuffle of this aggregation.
+    """
+    return events.groupBy("ip", "event_time", "category_id").agg(F.sum("click").alias("click"), F.sum("view").alias("view"))
+
+
 def topic_events(records: DataFrame, clock: str = "event", click_topic: str = CLICK_TOPIC,
                  view_topic: str = VIEW_TOPIC, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid records as detection events: ip, event_time, category_id, click, view.

@@ -81,7 +81,7 @@ def topic_record_defects(records: DataFrame) -> DataFrame:
 def ip_activity_summary(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """One line per ip: volume, clicks, views, categories, active span, busiest window."""
     totals = events.groupBy("ip").agg(
-        F.count("*").alias("n_events"), F.sum("click").alias("clicks"), F.sum("view").alias("views"),
+        F.sum(F.col("click") + F.col("view")).alias("n_events"), F.sum("click").alias("clicks"), F.sum("view").alias("views"),
         F.countDistinct("category_id").alias("n_categories"),
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
     peaks = profiles.groupBy("ip").agg(F.max("n_events").alias("peak_window_events"))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwatch.operators import labels as lab
 from clickwatch.operators import reports as rep
 from clickwatch.operators import sketches
 from clickwatch.operators.detection import detect_windows, flagged_windows
 from clickwatch.operators.groups import coordinated_groups
+from clickwatch.operators.records import second_counts
 from clickwatch.plans.topics import events_from_topics
 from clickwatch.settings import DEFAULT_SETTINGS
 from clickwatch.sources.tables import read_table
@@ -46,13 +48,14 @@ def topic_record_defects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ip_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One profile line per ip over the whole input."""
-    events = events_from_topics(spark, base_dir)
+    events = second_counts(events_from_topics(spark, base_dir))
     return rep.ip_activity_summary(events, detect_windows(events, S))
 
 
 def category_click_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category and hour, with and without flagged ip windows."""
-    events = events_from_topics(spark, base_dir)
+    # Every event has an ip; saying so here gives both uses of the counts the same plan.
+    events = second_counts(events_from_topics(spark, base_dir).filter(F.col("ip").isNotNull()))
     return rep.category_click_rates(events, flagged_windows(events, S), S.zero_views)
 
 

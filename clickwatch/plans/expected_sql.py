@@ -341,3 +341,22 @@ SELECT source_file, line_no, reject_reason AS first_reason, remaining AS reject_
        CASE WHEN remaining IS NULL THEN fixed_time END AS event_time
 FROM judged
 """
+
+IP_ACTIVITY_SQL = _DEFAULT + """
+SELECT ip, count(*) AS n_events, count(*) FILTER (WHERE topic = 'clicks') AS clicks,
+       count(*) FILTER (WHERE topic = 'views') AS views, count(DISTINCT category_id) AS n_categories,
+       min(t) AS first_seen, max(t) AS last_seen,
+       (SELECT max(n_events) FROM pr WHERE pr.ip = ev.ip) AS peak_window_events
+FROM ev GROUP BY ip
+"""
+
+CATEGORY_RATES_SQL = _DEFAULT + """,
+fl AS (SELECT ip, window_start, window_end FROM pr WHERE first_rule IS NOT NULL),
+marked AS (SELECT ev.*, EXISTS (SELECT 1 FROM fl WHERE fl.ip = ev.ip AND t >= window_start AND t < window_end) AS flagged
+           FROM ev)
+SELECT category_id, CAST(t - t % 3600 AS BIGINT) AS hour, count(*) FILTER (WHERE topic = 'clicks') AS clicks,
+       count(*) FILTER (WHERE topic = 'views') AS views, count(DISTINCT ip) AS n_ips,
+       count(*) FILTER (WHERE topic = 'clicks' AND NOT flagged) AS clean_clicks,
+       count(*) FILTER (WHERE topic = 'views' AND NOT flagged) AS clean_views
+FROM marked GROUP BY 1, 2
+"""

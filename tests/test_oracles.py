@@ -1,6 +1,6 @@
 import pytest
 
-from clickwatch.plans import events, ingest, expected_sql as ref, outputs, results, topics
+from clickwatch.plans import analysis, events, ingest, expected_sql as ref, outputs, results, topics
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -25,6 +25,7 @@ PAIRS = [
     (results.live_ctr_table, ref.LIVE_RATIOS_SQL), (results.upsert_ctr, ref.LATEST_RATIOS_SQL),
     (results.upsert_bots, ref.BOT_TABLE_SQL), (results.expire_rows, ref.LIVE_WRITES_SQL),
     (results.bot_list_changes, ref.BOT_LIST_CHANGES_SQL), (results.store_write_lag, ref.STORE_WRITE_LAG_SQL),
+    (analysis.ip_activity_summary, ref.IP_ACTIVITY_SQL), (analysis.category_click_rates, ref.CATEGORY_RATES_SQL),
     (topics.clicks_matched_to_views, ref.CLICKS_WITH_VIEWS_SQL),
     (results.events_blocked_by_bot_table, ref.BLOCKED_EVENTS_SQL),
     (results.compact_result_log, ref.COMPACTED_WRITES_SQL), (outputs.replay_dead_letters, ref.REPLAYED_LINES_SQL),
