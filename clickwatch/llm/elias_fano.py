@@ -57,16 +57,17 @@ class EliasFano:
         inside = high < last
         high = np.minimum(high, last - 1)
         low = wanted & np.uint64((1 << self.shift) - 1)
-        at = self._behind_zero(high)
-        while True:
-            # A one at this place of the bit vector: the value here has the same high part.
-            place = at + high
-            same = (self.bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
-            own = self.low[np.minimum(at, self.size - 1)]
-            smaller = same & (own < low)
-            if not smaller.any():
-                return np.where(inside, at, self.size), inside & same & (own == low)
-            at = at + smaller
+        at, behind = self._behind_zero(high), self._behind_zero(high + 1)
+        # Values may crowd in one high part, so its low bits are searched by halves.
+        end = behind.copy()
+        rest = np.flatnonzero(at < end)
+        while len(rest):
+            middle = (at[rest] + end[rest]) // 2
+            smaller = self.low[middle] < low[rest]
+            at[rest[smaller]] = middle[smaller] + 1
+            end[rest[~smaller]] = middle[~smaller]
+            rest = rest[at[rest] < end[rest]]
+        return np.where(inside, at, self.size), inside & (at < behind) & (self.low[np.minimum(at, self.size - 1)] == low)
 
     def successor(self, wanted: np.ndarray) -> np.ndarray:
         """For each wanted value the place of the least value that is not smaller."""

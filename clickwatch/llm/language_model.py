@@ -1,19 +1,21 @@
-"""Scores of texts under an n-gram language model that is kept as an Elias-Fano trie.
-
-The model interpolates word pairs with single words. Its trie has a level of
-frequent words and a level of the pairs that single words predict badly. A pair
-is stored as the place of its second word relative to its context, so each
-level is one increasing sequence, and is found by a successor search. Counts
-are exact; the probabilities of pairs are quantised to 16 bits. The levels lie
-in one file that Spark ships to each machine and that its workers map.
-
-Only words and pairs with a given share of all tokens are in the trie, which
-bounds its size for any corpus. The counts of all rarer words stay in a table
-and are joined to the texts that have them.
+"""Scores of texts under an n-gram language model, the frequent part of which is kept as an Elias-Fano trie.
+
+The model interpolates word pairs with single words. All words are in it, and
+all pairs that occur at least twice, however large the corpus is. Counts are
+exact.
+
+What most tokens need, the words and pairs with a given share of all tokens, is
+in a trie with a level for each. A pair is stored as the place of its second
+word relative to its context, so each level is one increasing sequence, and is
+found by a successor search. The probabilities of these pairs are quantised to
+16 bits. The levels lie in one file that Spark ships to each machine and that
+its workers map; the shares bound its size. All rarer words and pairs stay in a
+table that grows with the corpus, and are joined to the texts that have them.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -23,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwatch.llm.elias_fano import EliasFano
@@ -32,10 +34,10 @@ from clickwatch.session import run_dir
 
 # The end of a text is a token of its own, and also the context of the first word.
 END = ""
-# At most 1 / share words or pairs have such a share of all tokens.
-WORD_SHARE, CONTEXT_SHARE, PAIR_SHARE = 5e-7, 1e-5, 2e-7
-# A pair is stored if it is this many times likelier than its second word alone.
-LEAST_GAIN = 2.0
+# Words and pairs with such a share of all tokens are in the trie, at most 1 / share of them; others are in the table.
+WORD_SHARE, PAIR_SHARE = 5e-7, 2e-7
+# Pairs that occur less often say nothing about their context.
+LEAST_PAIRS = 2
 DISCOUNT = 0.5
 # Log probabilities from 0 down to -LOWEST in steps of LOWEST / 65535.
 LOWEST = 13.0
@@ -45,34 +47,36 @@ def tokens(text: str) -> np.ndarray:
     return word_hashes(WORDS.findall(lower_ascii(text)) + [END])
 
 
-def _counted(found: list[np.ndarray], name: str) -> pa.RecordBatch:
-    values, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n, pa.int64())], [name, "n"])
+def pair_keys(first: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of word hashes; ``_pair_key`` is the same for columns."""
+    return first ^ (word << np.uint64(1) | word >> np.uint64(63))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word, n`` over all of ``text``: the 64-bit hash of each word and how often it occurs."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _counted([tokens(t or "") for t in batch.column("text").to_pylist()], "word")
+def _pair_key(first: str, word: str) -> Column:
+    turned = F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63))
+    return F.col(first).bitwiseXOR(turned)
 
-    return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def ngram_counts(texts: DataFrame) -> DataFrame:
+    """``first, word, n`` over all of ``text``: how often each word occurs (``first`` is null) and follows another.
 
-def pair_counts(texts: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """``pair, n``: how often two words of the sorted ``contexts`` follow each other, as ``first * size + second``."""
+    Words are 64-bit hashes. Pairs that occur less than ``LEAST_PAIRS`` times are left out.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                words = tokens(text or "")
-                at = np.minimum(np.searchsorted(contexts, words), len(contexts) - 1)
-                known = contexts[at] == words
-                first, known_first = np.roll(at, 1), np.roll(known, 1)
-                found.append((first * len(contexts) + at)[known & known_first].astype(np.uint64))
-            yield _counted(found, "pair")
+            if not batch.num_rows:
+                continue
+            # All texts end with the same token, so what stands before a text is also its own end.
+            words = np.concatenate([tokens(t or "") for t in batch.column("text").to_pylist()])
+            before = np.roll(words, 1)
+            single, n = np.unique(words, return_counts=True)
+            _, at, pair_n = np.unique(pair_keys(before, words), return_index=True, return_counts=True)
+            first = pa.concat_arrays([pa.nulls(len(single), pa.int64()), pa.array(before[at].view(np.int64))])
+            yield pa.RecordBatch.from_arrays([first, pa.array(np.concatenate([single, words[at]]).view(np.int64)),
+                                              pa.array(np.concatenate([n, pair_n]), pa.int64())], ["first", "word", "n"])
 
-    return texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return (texts.select("text").mapInArrow(run, "first long, word long, n long").groupBy("first", "word")
+            .agg(F.sum("n").alias("n")).filter(F.col("first").isNull() | (F.col("n") >= LEAST_PAIRS)))
 
 
 @dataclass
@@ -90,17 +94,17 @@ class NgramTrie:
 
     @classmethod
     def build(cls, words: np.ndarray, counts: np.ndarray, contexts: np.ndarray, pairs: np.ndarray,
-              pair_n: np.ndarray, total: float) -> NgramTrie:
+              pair_n: np.ndarray, total: float, rest: np.ndarray | None = None) -> NgramTrie:
+        """``rest`` is what each context leaves to single words; without it, ``pairs`` are all that there are."""
         at = np.searchsorted(words, contexts)
         context_of = np.full(len(words) + 1, -1, dtype=np.int32)
         context_of[at] = np.arange(len(contexts))
         own = counts[at].astype(float)
         first, second = pairs // len(contexts), pairs % len(contexts)
         alone = (own[second] + 0.5) / total
-        kept = (pair_n - DISCOUNT) / own[first] >= LEAST_GAIN * alone
-        pairs, first, second, pair_n, alone = pairs[kept], first[kept], second[kept], pair_n[kept], alone[kept]
         given = (pair_n - DISCOUNT) / own[first]
-        rest = np.clip(1 - np.bincount(first, weights=given, minlength=len(contexts)), 1e-9, 1)
+        if rest is None:
+            rest = 1 - np.bincount(first, weights=given, minlength=len(contexts))
 
         def quantised(p: np.ndarray) -> np.ndarray:
             return np.round(np.clip(-np.log10(p), 0, LOWEST) * 65535 / LOWEST).astype(np.uint16)
@@ -136,12 +140,12 @@ class NgramTrie:
         return cls(EliasFano(wl, wb, wz, shift, size), counts, context_of, EliasFano(pl, pb, pz, pair_shift, pair_size),
                    pair_scores, rest_scores, contexts, float(total[0]))
 
-    def score(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """``known, base_score, score``, one of each for each text, and which ``words`` are in the trie.
+    def score(self, words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """``known, base_score, score``, one of each for each text, and which ``words`` and pairs are in the trie.
 
         ``words`` are the tokens of many texts in a row, which begin at
-        ``starts``. The scores lack the logarithm of the single-word
-        probability of words outside the trie, which is the same for both.
+        ``starts``; a pair has the place of its second word. The scores lack
+        what words and pairs outside the trie add.
         """
         at = _find_repeated(self.words, words)
         known = at >= 0
@@ -155,8 +159,10 @@ class NgramTrie:
         pair = _find_repeated(self.pairs, (before[both].astype(np.int64) * self.contexts + context[both]).astype(np.uint64))
         found = pair >= 0
         score[both[found]] = self.pair_scores[pair[found]] * (-LOWEST / 65535)
+        known_pair = np.zeros(len(words), dtype=bool)
+        known_pair[both[found]] = True
         return (np.add.reduceat(known.astype(np.int64), starts), np.add.reduceat(base, starts),
-                np.add.reduceat(score, starts), known)
+                np.add.reduceat(score, starts), known, known_pair)
 
 
 def _find_repeated(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
@@ -175,6 +181,36 @@ def _trie(name: str) -> NgramTrie:
     return _TRIES[name]
 
 
+def _columns(table: DataFrame) -> list[np.ndarray]:
+    return [c.to_numpy() for c in table.toArrow().columns]
+
+
+def _model_tables(counted: DataFrame, n: int, total: float, path: str) -> tuple[DataFrame, DataFrame]:
+    """All words and all pairs of the model, written below ``path``, with what each adds to the score of a text.
+
+    Words: ``word, n, base, rest, in_trie``; ``base`` is the logarithm of the
+    probability alone, ``rest`` what the word as a context leaves to single
+    words. Pairs: ``first, word, n, gain, in_trie``; ``gain`` is what the pair
+    adds to ``base`` of its word and the logarithm of ``rest`` of its context.
+    """
+    spark = counted.sparkSession
+    pairs = counted.filter("first IS NOT NULL")
+    given = pairs.groupBy(F.col("first").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("given"))
+    (counted.filter("first IS NULL").select("word", "n").join(given, "word", "left")
+     .select("word", "n", F.log10((F.col("n") + 0.5) / F.lit(total)).alias("base"),
+             (1 - F.coalesce("given", F.lit(0.0)) / F.col("n")).alias("rest"), (F.col("n") >= WORD_SHARE * n).alias("in_trie"))
+     .write.parquet(f"{path}/words"))
+    words = spark.read.parquet(f"{path}/words")
+    context = words.select(F.col("word").alias("first"), F.col("n").alias("first_n"), "rest", F.col("in_trie").alias("first_in"))
+    second = words.select("word", "base", F.col("in_trie").alias("word_in"))
+    alone = F.col("rest") * F.pow(F.lit(10.0), F.col("base"))
+    (pairs.join(context, "first").join(second, "word")
+     .select("first", "word", "n", F.log10(1 + (F.col("n") - DISCOUNT) / F.col("first_n") / alone).alias("gain"),
+             (F.col("first_in") & F.col("word_in") & (F.col("n") >= PAIR_SHARE * n)).alias("in_trie"))
+     .write.parquet(f"{path}/pairs"))
+    return words, spark.read.parquet(f"{path}/pairs")
+
+
 def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with the log10 probability of each text under a model of the texts in ``train``.
 
@@ -185,21 +221,23 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = run_dir(spark, "word-counts")
-    word_counts(train).write.parquet(f"{path}/words")
-    words = spark.read.parquet(f"{path}/words")
-    n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ngram_counts(train).write.parquet(f"{path}/counts")
+    counted = spark.read.parquet(f"{path}/counts")
+    n, distinct = counted.filter("first IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = n + 0.5 * (distinct + 1)
-
-    in_trie = words.filter(F.col("n") >= WORD_SHARE * n).toArrow().to_pandas()
-    hashes, counts = in_trie["word"].to_numpy(np.int64).view(np.uint64), in_trie["n"].to_numpy(np.int64)
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    contexts = hashes[counts >= max(2, CONTEXT_SHARE * n)]
-    pairs = np.zeros((0, 2), dtype=np.int64)
-    if len(contexts):
-        pairs = (pair_counts(train, contexts).filter(F.col("n") >= max(2, PAIR_SHARE * n)).toArrow().to_pandas()
-                 .sort_values("pair").to_numpy(np.int64))
-    trie = NgramTrie.build(hashes, counts, contexts, pairs[:, 0], pairs[:, 1], total)
+    words, pairs = _model_tables(counted, n, total, path)
+
+    hashes, counts, rest = _columns(words.filter("in_trie").select("word", "n", "rest"))
+    order = np.argsort(hashes.view(np.uint64))
+    hashes, counts, rest = hashes.view(np.uint64)[order], counts[order], rest[order]
+    # Only words that are as frequent themselves can be in a frequent pair.
+    often = counts >= max(LEAST_PAIRS, PAIR_SHARE * n)
+    contexts = hashes[often]
+    first, second, pair_n = _columns(pairs.filter("in_trie").select("first", "word", "n"))
+    places = (np.searchsorted(contexts, first.view(np.uint64)) * len(contexts)
+              + np.searchsorted(contexts, second.view(np.uint64)))
+    order = np.argsort(places)
+    trie = NgramTrie.build(hashes, counts, contexts, places[order], pair_n[order], total, rest[often])
     name = f"ngram-trie-{uuid.uuid4().hex}"
     staged = os.path.join(tempfile.mkdtemp(prefix="ngram-trie-"), name)
     trie.save(staged)
@@ -215,9 +253,11 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                 found = [tokens(text or "") for text in part.column("text").to_pylist()]
                 ends = np.cumsum([len(f) for f in found])
                 words = np.concatenate(found)
-                n_known, base, score, known = _trie(name).score(words, np.append(0, ends[:-1]))
-                others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~known)[ends - 1]), pa.int32()),
-                                                  pa.array(words[~known].view(np.int64)))
+                n_known, base, score, known, known_pair = _trie(name).score(words, np.append(0, ends[:-1]))
+                wanted = ~np.stack([known, known_pair], axis=1)
+                keys = np.stack([words, pair_keys(np.roll(words, 1), words)], axis=1)[wanted]
+                others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted.sum(axis=1))[ends - 1]), pa.int32()),
+                                                  pa.array(keys.view(np.int64)))
                 new = [pa.array(np.diff(ends, prepend=0)), pa.array(n_known), pa.array(base), pa.array(score), others]
                 yield pa.RecordBatch.from_arrays([part.column("input")] + new,
                                                  ["input", "n_tokens", "n_known", "base_score", "score", "others"])
@@ -226,12 +266,16 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     (kept_types.mapInArrow(run, f"input {kept_types.schema['input'].dataType.simpleString()}, {fields}")
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/scored"))
     scored = spark.read.parquet(f"{path}/scored")
-    rare = words.filter(F.col("n") < WORD_SHARE * n)
-    # The count in a table of its own row key makes each text's rare words one sum.
-    others = (scored.select("row", F.explode("others").alias("word")).join(rare, "word", "left")
-              .groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total))).alias("rare_score"),
-                                  F.count("n").alias("rare_known")))
-    rare_score, rare_known = F.coalesce("rare_score", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
+    rare = (words.filter("NOT in_trie").select(F.col("word").alias("key"), "base", F.log10("rest").alias("more"))
+            .unionByName(pairs.filter("NOT in_trie").select(_pair_key("first", "word").alias("key"), F.lit(None).cast("double").alias("base"),
+                                                            F.col("gain").alias("more"))))
+    others = (scored.select("row", F.explode("others").alias("key")).join(rare, "key")
+              .groupBy("row").agg(F.sum("base").alias("rare_base"), F.sum("more").alias("rare_more"),
+                                  F.count("base").alias("rare_known")))
+    n_known = F.col("n_known") + F.coalesce("rare_known", F.lit(0))
+    # Words that the model does not have count as half a token each.
+    added = F.coalesce("rare_base", F.lit(0.0)) + (F.col("n_tokens") - n_known) * math.log10(0.5 / total)
     return scored.join(others, "row", "left").select(
-        "input.*", "n_tokens", (F.col("n_known") + rare_known).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_score") + rare_score).alias("base_score"), (F.col("score") + rare_score).alias("score"))
+        "input.*", "n_tokens", n_known.alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
+        (F.col("base_score") + added).alias("base_score"),
+        (F.col("score") + added + F.coalesce("rare_more", F.lit(0.0))).alias("score"))

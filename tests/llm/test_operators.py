@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -240,6 +241,37 @@ def test_text_probabilities(docs, empty):
     assert language_model.score_texts(docs.select("doc_id", "text"), empty).count() == len(ROWS)
 
 
+@pytest.mark.parametrize("share", [None, 0.01, 2.0])
+def test_rare_pairs_count_in_a_large_corpus(spark, monkeypatch, share):
+    if share:
+        # Some or all of the model is outside the trie.
+        monkeypatch.setattr(language_model, "WORD_SHARE", share)
+        monkeypatch.setattr(language_model, "PAIR_SHARE", share)
+    texts = [_prose(30_000) for _ in range(10)] + ["rareword follower", "a rareword follower", "rareword once"]
+    asked = ["rareword follower", "follower rareword", "unseen rareword follower", "", texts[0][:2_000]]
+    words, pairs = Counter(), Counter()
+    for text in texts:
+        found = text.split() + [""]
+        words.update(found)
+        pairs.update(zip(found[-1:] + found, found))
+    n = sum(words.values())
+    given = Counter()
+    for (first, _), k in pairs.items():
+        given[first] += (k - 0.5) / words[first] if k >= 2 else 0
+
+    def probability(first, word):
+        k = pairs[first, word]
+        alone = (words[word] + 0.5) / (n + 0.5 * (len(words) + 1))
+        return ((k - 0.5) / words[first] if k >= 2 else 0) + (1 - given[first]) * alone
+
+    train = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = language_model.score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), train)
+    for r in got.collect():
+        found = asked[r.doc_id].split() + [""]
+        expected = sum(np.log10(probability(*pair)) for pair in zip(found[-1:] + found, found))
+        assert r.score == pytest.approx(expected, abs=2e-4 * len(found))
+
+
 def test_pair_probabilities_sum_to_one():
     words = np.arange(1, 6, dtype=np.uint64)
     counts, pairs, pair_n = np.array([50, 40, 30, 20, 10]), np.array([1, 7, 14]), np.array([30, 20, 15])
