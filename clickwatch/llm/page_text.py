@@ -33,9 +33,36 @@ ROLE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 NAMES = re.compile(r"(?:^|[\s\"'_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|masthead|menu|"
                    r"modal|navbar|nav|navigation|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|"
                    r"social|sponsor\w*|subscribe|widget)(?:$|[\s\"'_-])", re.I)
+# Elements whose closing tag may be missing, each with the tags that end it when they begin.
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
+            "td": {"td", "th", "tr", "tbody", "tfoot"}, "th": {"td", "th", "tr", "tbody", "tfoot"},
+            "tr": {"tr", "tbody", "tfoot"}, "thead": {"tbody", "tfoot"}, "tbody": {"tbody", "tfoot"}, "tfoot": {"tbody"}}
+PARENTS = (BLOCKS | {"html", "body"}) - set(ENDED_BY) | {"tr", "thead", "tbody", "tfoot"}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
+def _ends(skipped: str, inner: list[str], name: str, closing: bool) -> tuple[bool, bool]:
+    """Whether a tag ends the element ``skipped``, and whether the tag itself lies behind that element.
+
+    ``inner`` has the elements that are open inside it, and is kept up to date.
+    """
+    if not closing:
+        if name in ENDED_BY.get(skipped, ()) and all(i in ("div", "address") for i in inner):
+            return True, True
+        if name == skipped or (skipped in ENDED_BY and name in PARENTS and name not in VOID):
+            inner.append(name)
+        return False, False
+    if name in inner:
+        while inner.pop() != name:
+            pass
+        return False, False
+    if name == skipped:
+        # Inside a list or table of its own, the tag belongs to an element there.
+        return not inner, False
+    ended = skipped in ENDED_BY and name in PARENTS
+    return ended, ended
+
+
 def page_lines(html: str) -> list[tuple[str, bool]]:
     """The text blocks of a page that may belong to its article, and whether the markup says that they do.
 
@@ -45,7 +72,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
     lines: dict[str, list[str]] = {"article": [], "main": [], "": []}
     open_main = {"article": 0, "main": 0}
     text: list[str] = []
-    skipped, depth, at = "", 0, 0
+    skipped, inner, at = "", [], 0
 
     def end_block() -> None:
         line = " ".join(unescape("".join(text)).split())
@@ -62,23 +89,25 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             continue
         name, closing = m.group(3).lower(), bool(m.group(2))
         if skipped:
-            if name == skipped:
-                depth += -1 if closing else 1
-                if not depth:
-                    skipped = ""
-            continue
+            ended, behind = _ends(skipped, inner, name, closing)
+            if ended:
+                skipped = ""
+            if not behind:
+                continue
         if name in BLOCKS:
             end_block()
         elif name == "br":
             text.append(" ")
+        # Names on these tell how the page looks; only an article within another can be a comment or an advert.
+        whole = name in ("html", "body") or (name in open_main and not open_main["article"])
         if name in open_main:
             open_main[name] = max(0, open_main[name] + (-1 if closing else 1))
         role = " ".join(ROLE.findall(m.group(4))) if m.group(4) and not closing else ""
         page_header = name == "header" and not any(open_main.values())
-        if not closing and name not in VOID and (name in BOILERPLATE or page_header or (role and NAMES.search(role))):
+        if not closing and name not in VOID and (name in BOILERPLATE or page_header or (role and not whole and NAMES.search(role))):
             if name in open_main:
                 open_main[name] -= 1
-            skipped, depth = name, 1
+            skipped, inner = name, []
     if not skipped:
         text.append(html[at:])
     end_block()

@@ -198,6 +198,21 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<html class='has-sidebar'><body class='no-sidebar'><p>one<p>two</body></html>", "one two"),
+    ("<body><main id='menu'><article class='post comments-open'><p>one</p>two</article></main>", "one two"),
+    ("<article>one<article class='comment'>reply</article>two</article>", "one two"),
+    ("<article><p class='ad'>buy<p>one</p><p class='ad'>buy <b>now</b><h2>two</h2></article>", "one two"),
+    ("<article><div><p class='ad'>buy</div>one</article>", "one"),
+    ("<article><ul><li class='share'>x<ul><li>y</li><li>z</ul>x<li>one</ul>two</article>", "one two"),
+    ("<article><ul><li>one<li class='share'>x</ul>two</article>", "one two"),
+    ("<article><table><tr><td class='ad'>x<table><tr><td>y</table><td>one<tr class='ad'><td>x</table>two</article>", "one two"),
+    ("<article><div class='ad'>x<div>y</div><p>x</div>one</article>", "one"),
+])
+def test_only_the_named_element_is_left_out(html, text):
+    assert " ".join(line for line, _ in page_text.page_lines(html)) == text
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     for _ in range(50):
         a, b = ([RNG.choice("abcd") for _ in range(RNG.randint(0, 9))] for _ in range(2))
