@@ -22,24 +22,63 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Wording of common notices and short license texts, each with its label.
+_GPL = "licensed under the [terms of the] gnu [lesser] [affero] general public license "
+_CC = "licensed under [a] [the] cc by "
+_BSD_CONDITIONS = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met [1] [a] redistributions of source code must retain the above copyright notice this list "
+    "of conditions and the following disclaimer [2] [b] redistributions in binary form must reproduce the above copyright "
+    "notice this list of conditions and the following disclaimer in the documentation and or other materials provided with "
+    "the distribution ")
+_BSD_NAMES = (
+    "[3] [c] neither the name of {12} nor the names of [its] [the] contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission ")
+_BSD_DISCLAIMER = (
+    "this software is provided by {12} as is and any express or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for "
+    "any direct indirect incidental special exemplary or consequential damages including but not limited to procurement of "
+    "substitute goods or services loss of use data or profits or business interruption however caused and on any theory of "
+    "liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of the "
+    "use of this software even if advised of the possibility of such damage")
+
+# Wording of common notices and whole license texts, each with its label.
 TEMPLATES = (
     ("mit-notice", "[is] [released] [licensed] [distributed] under the [terms of the] mit license"),
     ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                 "associated documentation files the software to deal in the software without restriction"),
+                 "associated documentation files the software to deal in the software without restriction including "
+                 "without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies "
+                 "of the software and to permit persons to whom the software is furnished to do so subject to the "
+                 "following conditions the above copyright notice and this permission notice [including the next "
+                 "paragraph] shall be included in all copies or substantial portions of the software the software is "
+                 "provided as is without warranty of any kind express or implied including but not limited to the "
+                 "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+                 "{12} be liable for any claim damages or other liability whether in an action of contract tort or "
+                 "otherwise arising from out of or in connection with the software or the use or other dealings in the "
+                 "software"),
     ("apache-2.0-notice", "licensed under the [terms of the] apache license [version] 2 0"),
-    ("gpl-2-notice", "licensed under the [terms of the] gnu [lesser] [affero] general public license [v2] [version 2]"),
-    ("gpl-3-notice", "licensed under the [terms of the] gnu [lesser] [affero] general public license version 3"),
+    ("gpl-notice", _GPL),
+    ("gpl-2-notice", _GPL + "version 2"),
+    ("gpl-2-notice", _GPL + "v2"),
+    ("gpl-3-notice", _GPL + "version 3"),
+    ("gpl-3-notice", _GPL + "v3"),
     ("gpl-text", "{8} is free software you can redistribute it and or modify it under the terms of the gnu [lesser] "
                  "[affero] general public license as published by the free software foundation"),
-    ("bsd-text", "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met"),
-    ("isc-text", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
-                 "hereby granted"),
+    ("bsd-2-text", _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("bsd-3-text", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("isc-text", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is "
+                 "hereby granted provided that the above copyright notice and this permission notice appear in all copies "
+                 "the software is provided as is and {12} disclaims all warranties with regard to this software including "
+                 "all implied warranties of merchantability and fitness in no event shall {12} be liable for any special "
+                 "direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or "
+                 "profits whether in an action of contract negligence or other tortious action arising out of or in "
+                 "connection with the use or performance of this software"),
     ("mpl-2.0-notice", "subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-notice", "licensed under [a] [the] cc by [4 0] [3 0]"),
-    ("cc-by-nc-notice", "licensed under [a] [the] cc by nc [4 0] [3 0]"),
-    ("cc-by-sa-notice", "licensed under [a] [the] cc by sa [4 0] [3 0]"),
+    ("cc-by-notice", _CC + "[4 0] [3 0]"),
+    ("cc-by-nc-notice", _CC + "nc [4 0] [3 0]"),
+    ("cc-by-nd-notice", _CC + "nd [4 0] [3 0]"),
+    ("cc-by-sa-notice", _CC + "sa [4 0] [3 0]"),
+    ("cc-by-nc-nd-notice", _CC + "nc nd [4 0] [3 0]"),
+    ("cc-by-nc-sa-notice", _CC + "nc sa [4 0] [3 0]"),
     ("cc-text", "licensed under [a] [the] creative commons {6} license"),
     ("copyright-notice", "copyright [c] {6} all rights reserved"),
 )
@@ -115,17 +154,21 @@ class LicenseScanner:
         self.starts = set(self.by_first) | {p[0] for p, _ in self.phrases}
 
     def places(self, words: list[str]) -> Iterator[tuple[int, str, int, bool]]:
-        """``start, label, end, is_phrase`` of everything found; places may overlap."""
+        """``start, label, end, is_phrase`` of everything found; places may overlap.
+
+        Of templates that match at the same word only the longest match counts,
+        as a shorter one may be the beginning of another license's name.
+        """
         for i, w in enumerate(words):
             if w not in self.starts:
                 continue
             for phrase, label in self.phrases:
                 if words[i:i + len(phrase)] == phrase:
                     yield i, label, i + len(phrase), True
-            for label, automaton in self.by_first.get(w, ()):
-                end = automaton.match(words, i)
-                if end is not None:
-                    yield i, label, end, False
+            found = [(automaton.match(words, i) or 0, label) for label, automaton in self.by_first.get(w, ())]
+            end, label = max(found, default=(0, ""))
+            if end:
+                yield i, label, end, False
 
     def scan(self, text: str) -> tuple:
         """``n_words, n_base, first_word, last_word, base_labels, labels, score, notices`` of one text."""

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -183,6 +184,27 @@ def test_license_templates(docs):
     assert licenses.scan_licenses(docs.select("doc_id", "text")).count() == len(ROWS)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("licensed under the GNU General Public License, version 3.", "gpl,gpl-3-notice"),
+    ("licensed under the GNU General Public License v2", "gpl,gpl-2-notice"),
+    ("licensed under the GNU General Public License.", "gpl,gpl-notice"),
+    ("Licensed under CC BY-NC 4.0.", "cc-by-nc-notice"),
+    ("Licensed under CC BY-NC-ND 4.0.", "cc-by-nc-nd-notice"),
+    ("Licensed under CC BY 4.0.", "cc-by-notice"),
+])
+def test_notices_of_like_licenses_are_told_apart(text, labels):
+    assert licenses.LicenseScanner().scan(text)[5] == labels
+
+
+@pytest.mark.parametrize("label", ["mit-text", "isc-text", "bsd-2-text", "bsd-3-text"])
+def test_license_texts_with_changed_conditions_do_not_pass(label):
+    scan = licenses.LicenseScanner().scan
+    text = re.sub(r"\[[^]]*\] ?", "", dict(licenses.TEMPLATES)[label]).replace("{12}", "the authors")
+    assert scan(text)[5:7] == (label, 1.0)
+    # A made-up change of the last condition.
+    assert scan(text.replace("be liable", "not be sued"))[5:7] == ("", 0.0)
+
+
 def test_main_text_of_pages(spark):
     def page(body):
         return f"<html><head><title>t</title></head><body><nav>menu</nav>{body}<footer>foot</footer></body></html>"
