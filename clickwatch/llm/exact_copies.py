@@ -11,7 +11,7 @@ Only built-in column functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwatch.llm.text import lower_ascii_column
@@ -31,9 +31,14 @@ CHUNK = (f"(?s).{{{MIN_CHUNK},{MAX_CHUNK - 4}}}?{_residue(5)}{_residue(2)}{_resi
          f"|.{{1,{MAX_CHUNK}}}")
 
 
+def _compared(text: str) -> Column:
+    """What of a text is compared: A-Z in lower case, null as empty."""
+    return F.coalesce(lower_ascii_column(F.col(text)), F.lit(""))
+
+
 def chunk_digests(docs: DataFrame) -> DataFrame:
     """``doc_id, text_sha256, pos, digest``: one row per chunk of every text, at least one per document."""
-    text = docs.select("doc_id", F.coalesce(lower_ascii_column(F.col("text")), F.lit("")).alias("text"))
+    text = docs.select("doc_id", _compared("text").alias("text"))
     chunks = text.select("doc_id", F.sha2(F.col("text"), 256).alias("text_sha256"),
                          F.posexplode_outer(F.regexp_extract_all("text", F.lit(CHUNK), F.lit(0))).alias("pos", "chunk"))
     return chunks.select("doc_id", "text_sha256", F.coalesce("pos", F.lit(0)).alias("pos"),
@@ -75,7 +80,10 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
-    key = F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("kept_key")
-    kept = copy_groups(docs).filter("kept").select(key)
-    return (docs.select("*", key).join(kept.distinct(), "kept_key", "left_semi")
+    # Many documents may have no id or share one, so the text is part of the key; a null id is left out of it.
+    def key(digest: Column) -> Column:
+        return F.concat_ws(" ", F.col("doc_id").cast("string"), digest).alias("kept_key")
+
+    kept = copy_groups(docs).filter("kept").select(key(F.col("text_sha256")))
+    return (docs.select("*", key(F.sha2(_compared("text"), 256))).join(kept, "kept_key", "left_semi")
             .dropDuplicates(["kept_key"]).drop("kept_key"))

@@ -77,6 +77,13 @@ def test_repeated_rows_keep_one(spark):
     assert sorted(r.kept for r in exact_copies.copy_groups(df).collect()) == [False, True, True]
 
 
+def test_different_texts_without_an_id_or_with_the_same_all_stay(spark):
+    rows = [(None, "a"), (None, "b"), (None, "B"), (None, None), (1, "c"), (1, "d"), (1, "d"), (2, "d"), (2, "e"), (3, "a")]
+    kept = exact_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [
+        (0, ""), (0, "b"), (1, "c"), (2, "d"), (2, "e"), (3, "a")]
+
+
 def test_near_copies(docs, empty):
     sets = {}
     for doc_id, text, *_ in ROWS:
