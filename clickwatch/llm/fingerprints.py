@@ -21,6 +21,8 @@ from clickwatch.llm.ordering import with_neighbours
 BUCKETS = 256
 # A triplet takes bytes this far apart: neighbours would mostly tell the language.
 OFFSETS = (0, 5, 11)
+# With fewer bytes than this, such triplets leave some out; there neighbours are taken, and zeros behind the end.
+FEWEST_BYTES, SHORT_OFFSETS = 17, (0, 1, 2)
 _FACTORS = tuple(np.uint32(f) for f in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35))
 # Differences of this share of the largest possible one, or more, count as nothing in common.
 MOST_DIFFERENCE = 0.3
@@ -30,9 +32,13 @@ def fingerprint(text: str) -> str:
     """The digest as hexadecimal digits: one byte for the length, then two bits per bucket."""
     data = text.encode("utf-8", "surrogatepass")
     codes = np.frombuffer(data, dtype=np.uint8).astype(np.uint32)
-    n = max(0, len(codes) - OFFSETS[-1])
+    offsets = OFFSETS
+    if 0 < len(codes) < FEWEST_BYTES:
+        offsets = SHORT_OFFSETS
+        codes = np.pad(codes, (0, max(0, 3 - len(codes))))
+    n = max(0, len(codes) - offsets[-1])
     hashed = np.zeros(n, dtype=np.uint32)
-    for offset, factor in zip(OFFSETS, _FACTORS):
+    for offset, factor in zip(offsets, _FACTORS):
         hashed = (hashed ^ (hashed >> np.uint32(15))) + codes[offset:offset + n] * factor
     hashed *= _FACTORS[0]
     counts = np.bincount(hashed >> np.uint32(24), minlength=BUCKETS)

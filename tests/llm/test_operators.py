@@ -145,6 +145,14 @@ def test_fingerprints_of_edited_texts(docs, empty):
     assert fingerprints.compare_with_edits(empty).count() == 0
 
 
+def test_every_byte_of_a_short_text_counts():
+    for size in range(1, 20):
+        text = "abcdefghijklmnopqrst"[:size]
+        changed = [text[:i] + "X" + text[i + 1:] for i in range(size)]
+        digests = [fingerprints.fingerprint(t) for t in changed]
+        assert all(fingerprints.likeness(fingerprints.fingerprint(text), d) < 1 for d in digests)
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     letters = {"xx": "abcdefgh", "yy": "efghijklm", "zz": "éèñabü"}
     rows = [(i, " ".join("".join(RNG.choices(chars, k=5)) for _ in range(20)), lang)
