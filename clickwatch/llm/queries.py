@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwatch.llm import (exact_copies, fingerprints, language, language_model, licenses, mixing, near_copies,
-                            page_text, segmentation, toxicity)
+                            page_text, repeats, segmentation, toxicity)
 from clickwatch.llm.text import remainder
 from clickwatch.sources.tables import table_path
 
@@ -75,3 +75,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as vocabulary pieces, with its best segmentations and whether decoding restores it."""
     return segmentation.segment_texts(_documents(spark, data_dir))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of what is left."""
+    spans = F.col("removed")
+    return repeats.remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
+        (F.octet_length("text") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
