@@ -75,11 +75,13 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         low, windows = max(0, begin - REACH), min(PIECE, len(data) - SPAN + 1 - begin)
         own = data[low:begin + windows + SPAN + REACH]
         sums = np.append(np.uint64(0), np.cumsum(_BYTES[own] * power[:len(own)]))
-        at = np.arange(begin - low, begin - low + windows + REACH)
-        gram = _mixed((sums[at + GRAM] - sums[at]) * inverse[at])
-        text_end = ends[np.searchsorted(ends, np.arange(begin, begin + windows), "right")]
-        inside = np.arange(begin, begin + windows) + SPAN <= text_end
-        least = np.where(inside, _slide(gram, REACH + 1, np.minimum), np.uint64(0))
+        at, size = begin - low, windows + REACH
+        gram = _mixed((sums[at + GRAM:at + GRAM + size] - sums[at:at + size]) * inverse[at:at + size])
+        least = _slide(gram, REACH + 1, np.minimum)
+        # Strings that reach across the end of a text have no anchor.
+        near = ends[np.searchsorted(ends, begin, "right"):np.searchsorted(ends, begin + windows + SPAN)]
+        across = (near[:, None] - np.arange(1, SPAN) - begin).ravel()
+        least[across[(across >= 0) & (across < windows)]] = 0
         edge = np.zeros(REACH, dtype=np.uint64)
         chosen = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), REACH + 1, np.maximum) == gram)
         place = begin + chosen
@@ -116,6 +118,8 @@ ANCHORS = "gram long, around long, doc long, tie int, pos int, repeats_to int"
 def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors of the texts. What repeats within a batch is reduced to spans, from ``pos`` to ``repeats_to``."""
     for batch in batches:
+        # In the order of the corpus, so that of equal anchors the first comes first.
+        batch = batch.take(pc.sort_indices(batch, sort_keys=[("doc", "ascending"), ("tie", "ascending")]))
         data, ends = _joined(batch)
         if len(data) < SPAN:
             continue
@@ -123,8 +127,9 @@ def _anchor_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = np.searchsorted(ends, place, "right")
         begin = np.append(0, ends)[text]
         doc, tie = (batch.column(c).to_numpy() for c in ("doc", "tie"))
-        order = np.lexsort((place - begin, tie[text], doc[text], around, gram))
-        fresh = np.append(True, (gram[order][1:] != gram[order][:-1]) | (around[order][1:] != around[order][:-1]))[:len(order)]
+        both = gram + around * np.uint64(_BASE)
+        order = np.argsort(both, kind="stable")
+        fresh = np.append(True, both[order[1:]] != both[order[:-1]])[:len(order)]
         first = order[np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
         # A repeated row has the same places once more, which are no repeats.
         same = (doc[text[order]] == doc[text[first]]) & (tie[text[order]] == tie[text[first]]) & (

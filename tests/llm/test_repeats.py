@@ -72,7 +72,7 @@ def test_repeated_rows_are_one_document(spark):
     text = _text(400)
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (2, text[:150]), (2, text[:150])], "doc_id long, text string")
     got = sorted((r.doc_id, len(r.kept), len(r.removed)) for r in remove_repeats(docs).collect())
-    assert got[:2] == [(1, 400, 0)] * 2 and got[2:] == [(2, 0, 1)] * 3
+    assert got[:2] == [(1, len(text.encode()), 0)] * 2 and got[2:] == [(2, 0, 1)] * 3
     assert remove_repeats(docs.filter("doc_id > 5")).collect() == []
 
 
