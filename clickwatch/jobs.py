@@ -15,8 +15,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clickwatch.settings import DetectionSettings
+from clickwatch.sources.event_log import stream_event_log, stream_stored_lines
 from clickwatch.sources.topics import kafka_topics, parquet_topics
-from clickwatch.streaming.detect import DetectionOutputs, run_until_caught_up, start_detection
+from clickwatch.streaming.detect import DetectionOutputs, close_windows, run_until_caught_up, start_detection
 from clickwatch.streaming.ingest import start_topic_ingest
 
 
@@ -30,7 +31,9 @@ def arguments() -> argparse.ArgumentParser:
     both.add_argument("--max-files", type=int, help="most new files in one micro-batch")
 
     ingest = jobs.add_parser("ingest", parents=[both], help="log files to topic records")
-    ingest.add_argument("--logs", required=True, help="folder of finished log files")
+    lines = ingest.add_mutually_exclusive_group(required=True)
+    lines.add_argument("--logs", help="folder of finished log files; a line arrives when its file was last written")
+    lines.add_argument("--lines", help="parquet folder of stored lines, each with its arrived_at")
 
     detect = jobs.add_parser("detect", parents=[both], help="topic records to ratios and bots")
     source = detect.add_mutually_exclusive_group(required=True)
@@ -41,32 +44,48 @@ def arguments() -> argparse.ArgumentParser:
     detect.add_argument("--clock", choices=("event", "arrival"), default="event")
     detect.add_argument("--namespace", help="also append to the catalog tables of this namespace")
     detect.add_argument("--text-dump", action="store_true", help="also dump ratios as text")
-    detect.add_argument("--state-partitions", type=int, help="partitions of the windowed state, fixed at the first start")
+    detect.add_argument("--close", action="store_true", help="with --once: no more input comes, so close all windows")
+    detect.add_argument("--no-ratios", action="store_true", help="write flagged windows only")
+    detect.add_argument("--partitions", type=int, help="shuffle partitions of a micro-batch")
     for f in fields(DetectionSettings):
         detect.add_argument("--" + f.name.replace("_", "-"), type=type(f.default), default=f.default)
     return parser
 
 
+def detection(args: argparse.Namespace) -> tuple[DetectionSettings, DetectionOutputs]:
+    """Settings and outputs of a detection job."""
+    settings = DetectionSettings(**{f.name: getattr(args, f.name) for f in fields(DetectionSettings)})
+    return settings, DetectionOutputs(args.out, ratios=not args.no_ratios, text_dump=args.text_dump, namespace=args.namespace)
+
+
 def start(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
     """Start the job that the parsed arguments describe."""
     trigger = {"availableNow": True} if args.once else None
     if args.job == "ingest":
-        return start_topic_ingest(spark, args.logs, args.out, args.checkpoint, args.max_files, trigger)
+        lines = (stream_stored_lines(spark, args.lines, args.max_files) if args.lines
+                 else stream_event_log(spark, args.logs, args.max_files).withColumnRenamed("file_modified", "arrived_at"))
+        return start_topic_ingest(lines.select("value", "arrived_at"), args.out, args.checkpoint, trigger)
     if args.kafka:
         records = kafka_topics(spark, args.kafka, starting_offsets=args.starting_offsets,
                                max_offsets_per_trigger=args.max_offsets)
     else:
         records = parquet_topics(spark, args.topics, streaming=True, max_files_per_trigger=args.max_files)
-    settings = DetectionSettings(**{f.name: getattr(args, f.name) for f in fields(DetectionSettings)})
-    return start_detection(records, settings, settings.watermark_s,
-                           DetectionOutputs(args.out, text_dump=args.text_dump, namespace=args.namespace),
-                           args.checkpoint, clock=args.clock, trigger=trigger, state_partitions=args.state_partitions)
+    settings, outputs = detection(args)
+    return start_detection(records, settings, settings.watermark_s, outputs, args.checkpoint, clock=args.clock,
+                           trigger=trigger, partitions=args.partitions)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run(spark: SparkSession, argv: Sequence[str] | None = None) -> None:
+    """Run a job with the given arguments until it ends."""
     args = arguments().parse_args(argv)
-    spark = SparkSession.builder.appName(f"clickwatch {args.job}").getOrCreate()
     run_until_caught_up(start(spark, args))
+    if args.job == "detect" and args.once and args.close:
+        settings, outputs = detection(args)
+        close_windows(spark, settings, settings.watermark_s, outputs)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    run(SparkSession.builder.appName("clickwatch").getOrCreate(), argv)
 
 
 if __name__ == "__main__":

@@ -179,6 +179,14 @@ ev AS (SELECT ip, CASE type WHEN 'click' THEN 'clicks' ELSE 'views' END AS topic
               event_time AS t FROM cl WHERE reject_reason IS NULL)""",
 ) + f"SELECT {_FLAGSHIP_COLS} FROM pr WHERE first_rule IS NOT NULL"
 
+# Valid lines counted at their arrival, with the thresholds of the profile "strict_1min".
+SUBMITTED_WINDOWS_SQL = _profiles_sql(
+    60, 10, 300, 4, 2.0, 0.5,
+    events_cte=LINES_CTE + """,
+ev AS (SELECT ip, CASE type WHEN 'click' THEN 'clicks' ELSE 'views' END AS topic, category_id,
+              CAST(floor(epoch_us(arrived_at) / 1000000) AS BIGINT) AS t FROM cl WHERE reject_reason IS NULL)""",
+) + "SELECT ip, window_end, ctr, first_rule IS NOT NULL AS is_bot FROM pr"
+
 DAY_SCALE_EVENTS_SQL = _profiles_sql(
     518400, 86400, 8, 5, 3.0, 0.5,
     events_cte="""

@@ -47,6 +47,22 @@ class BatchLog:
         """Micro-batches commit in increasing id order, so a batch is done when its id is not above the last."""
         return batch_id <= self.last_committed()
 
+    def put(self, batch_id: int, attempt: str, name: str, df: DataFrame, fmt: str = "parquet",
+            partition_by: list[str] | None = None) -> str:
+        """Write one output of an attempt, which no reader sees before it is committed; returns its folder."""
+        folder = self.folder(name, batch_id, attempt)
+        writer = df.write.mode("append").format(fmt)
+        (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
+        return folder
+
+    def folder(self, name: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        (self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+         .write.mode("append").parquet(self._commit_path()))
+        self._last = max(self.last_committed(), int(batch_id))
+
     def write(self, batch_id: int, outputs: dict[str, DataFrame],
               formats: dict[str, str] | None = None,
               partition_by: dict[str, list[str]] | None = None) -> bool:
@@ -55,16 +71,15 @@ class BatchLog:
             return False
         attempt = uuid.uuid4().hex
         for name, df in outputs.items():
-            w = df.write.mode("append").format((formats or {}).get(name, "parquet"))
-            parts = (partition_by or {}).get(name)
-            if parts:
-                w = w.partitionBy(*parts)
-            w.save(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
-        (self.spark.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
-         .write.mode("append").parquet(self._commit_path()))
-        self._last = max(self.last_committed(), int(batch_id))
+            self.put(batch_id, attempt, name, df, (formats or {}).get(name, "parquet"), (partition_by or {}).get(name))
+        self.commit(batch_id, attempt)
         return True
 
+    def read_batch(self, name: str, batch_id: int) -> DataFrame:
+        """The rows of one output of one committed batch, whose folder alone is read."""
+        attempt = self.commits().filter(F.col("batch_id") == batch_id).first()["attempt"]
+        return self.spark.read.parquet(self.folder(name, batch_id, attempt))
+
     def read(self, name: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
         """Committed rows of one output, with their ``batch_id``."""
         reader = self.spark.read.format(fmt)

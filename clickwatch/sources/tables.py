@@ -12,6 +12,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def streamed_table_path(base_dir: str, name: str) -> str:
+    """The path of a named table for a stream: a glob that matches it alone.
+
+    The file source reads a table that is a single file only through a glob.
+    """
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """A named table of ``base_dir``; columns are pruned by the plans that use it.
 

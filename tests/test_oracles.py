@@ -1,6 +1,6 @@
 import pytest
 
-from clickwatch.plans import analysis, events, ingest, expected_sql as ref, outputs, results, topics
+from clickwatch.plans import analysis, continuous, events, ingest, expected_sql as ref, outputs, results, topics
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -29,6 +29,8 @@ PAIRS = [
     (topics.clicks_matched_to_views, ref.CLICKS_WITH_VIEWS_SQL),
     (results.events_blocked_by_bot_table, ref.BLOCKED_EVENTS_SQL),
     (results.compact_result_log, ref.COMPACTED_WRITES_SQL), (outputs.replay_dead_letters, ref.REPLAYED_LINES_SQL),
+    (continuous.long_window_bots_stream, ref.LONG_WINDOW_BOTS_SQL),
+    (continuous.submitted_jobs_end_to_end, ref.SUBMITTED_WINDOWS_SQL),
 ]
 
 
