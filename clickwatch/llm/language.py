@@ -121,6 +121,9 @@ def fit_language_filters(labelled: DataFrame, documents_per_language: int = 1500
                                   for lang, g in typical.groupby("lang")})
 
 
-def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """``docs`` without ``text``, with ``lang_pred`` and ``score`` (the share of n-grams of that language)."""
-    return map_texts(docs, filters.predict, "lang_pred string, score double")
+def identify_languages(docs: DataFrame, filters: LanguageFilters, keep_text: bool = False) -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``, the share of n-grams of that language, and without ``text`` by default.
+
+    A null or empty text, like any without a letter, is ``und`` with a score of 0.
+    """
+    return map_texts(docs, filters.predict, "lang_pred string, score double", keep_text=keep_text)

@@ -3,14 +3,18 @@
 Words are counted per source, each source gets a target, and every document is
 emitted ``floor(rate)`` times plus once more with a probability equal to the
 fraction of ``rate = target / source size``. The extra copy is decided by a
-hash of the document's id, so reruns agree and no state is shared.
+hash of the document, so reruns agree and no state is shared.
+
+A source of few or very unequal documents can miss its target by chance. The
+draws of several seeds are therefore summed up in one pass, and each source
+uses the seed that comes nearest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwatch.llm.text import WORD
@@ -21,6 +25,7 @@ WEIGHTS = (3, 1, 2)
 # The mix has SHARE times the words of the input; no source is repeated more than MOST times.
 SHARE = 1.5
 MOST = 2.0
+SEEDS = 32
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
@@ -53,16 +58,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
                           F.least(most_words, F.lit(level) * F.col("weight")).alias("target"))
 
 
+def _copies(rate: Column, seed: Column, key: Column) -> Column:
+    """How often a document is taken at ``rate``; the hash ``key`` tells documents apart."""
+    # 52 bits of the hash as a number from 0 to 1.
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 12) / F.lit(float(1 << 52))
+    return (F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)).cast("int")
+
+
 def _with_plan(docs: DataFrame, seed: int, weights: Sequence[float], share: float, most: float) -> DataFrame:
     """``docs`` with one more column ``mix_plan``, so that no column of the input can clash."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    targets = source_targets(docs.select("source", size.alias("size")), weights, share, most)
-    targets = targets.select(F.struct("source", "source_size", "target").alias("mix_target"))
-    rate = F.coalesce(F.col("mix_target.target") / F.nullif(F.col("mix_target.source_size"), F.lit(0)), F.lit(0.0))
-    # 52 bits of the hash as a number from 0 to 1.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 12) / F.lit(float(1 << 52))
-    copies = F.floor(rate) + F.when(draw < rate - F.floor(rate), 1).otherwise(0)
-    plan = F.struct(size.alias("size"), "mix_target.source_size", "mix_target.target", copies.cast("int").alias("copies"))
+    key = F.xxhash64("doc_id", "text")
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "document-sizes")
+    docs.select("source", size.alias("size"), key.alias("key")).write.parquet(path)
+    sizes = spark.read.parquet(path)
+    targets = source_targets(sizes, weights, share, most)
+    rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
+    targets = targets.withColumn("rate", rate)
+    seeds = range(seed, seed + SEEDS)
+    missed = [F.struct(F.abs(F.sum(F.col("size") * _copies(F.col("rate"), F.lit(s), F.col("key"))) - F.first("target")).alias("by"),
+                       F.lit(s).alias("seed")) for s in seeds]
+    drawn = (sizes.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+             .groupBy("source").agg(F.least(*missed)["seed"].alias("seed")))
+    targets = (targets.join(drawn.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+               .select(F.struct("source", "source_size", "target", "rate", "seed").alias("mix_target")))
+    plan = F.struct(size.alias("size"), "mix_target.source_size", "mix_target.target",
+                    _copies(F.col("mix_target.rate"), F.col("mix_target.seed"), key).alias("copies"))
     return (docs.join(targets, F.col("source").eqNullSafe(F.col("mix_target.source")))
             .withColumn("mix_plan", plan).drop("mix_target"))
 

@@ -23,10 +23,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwatch.llm.text import WORDS, lower_ascii, map_texts, word_hashes
+from clickwatch.llm.text import WORD, WORDS, lower_ascii, map_texts, word_hashes
 from clickwatch.operators.groups import connected_components
 from clickwatch.session import run_dir
 
@@ -38,7 +38,7 @@ HASHES = 128
 # Of HASHES one-bit min-hashes a linked pair disagrees in 16 on average, and in over 44 with a probability of about 1e-10.
 MOST_APART = 44
 # A family is split into blocks of about this many n-grams, which bounds a task's memory.
-BLOCK_SHINGLES = 4_000_000
+BLOCK_SHINGLES = 1_000_000
 _RANDOM = np.random.default_rng(75)
 _FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHORT_FACTORS = (_FACTORS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -157,19 +157,58 @@ def possible_links(rows: DataFrame) -> DataFrame:
             .mapInArrow(run, "u long, v long").distinct())
 
 
+def _sharing_rare_columns(places: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Labels that are equal for all rows that can be linked, and mostly differ for others.
+
+    Of two linked rows, each lacks only some of the other's columns. So many
+    of the rarest columns of a row, and one more, include a common one.
+    """
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    frequency = np.bincount(places)
+    order = np.lexsort((places, frequency[places], row))
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rare = nth < np.repeat(sizes - -(-percent * sizes // 100) + 1, sizes)
+    column, row = places[order][rare], row[rare]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    column_starts = np.flatnonzero(np.append(True, column[1:] != column[:-1]))
+    labels, before = np.arange(len(sizes)), None
+    while before is None or (labels != before).any():
+        before = labels.copy()
+        least = np.minimum.reduceat(labels[row], column_starts)
+        np.minimum.at(labels, row, np.repeat(least, np.diff(np.append(column_starts, len(column)))))
+        labels = labels[labels]
+    return labels
+
+
 def block_components(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.ndarray:
-    """Component labels of the rows of a sparse matrix, each given by its column numbers, by exact overlap counts."""
-    sizes = np.array([len(s) for s in sets])
-    columns, places = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.append(0, np.cumsum(sizes)[:-1])
+    """Component labels of the rows of a sparse matrix, each given by its column numbers, by exact overlap counts.
 
-    def linked_to(i: int) -> np.ndarray:
+    Only rows that share a rare column are multiplied with each other.
+    """
+    all_sizes = np.array([len(s) for s in sets])
+    columns, all_places = np.unique(np.concatenate(sets), return_inverse=True)
+    all_starts = np.append(0, np.cumsum(all_sizes)[:-1])
+    labels = _sharing_rare_columns(all_places, all_sizes, percent)
+    order = np.argsort(labels, kind="stable")
+    cuts = np.flatnonzero(np.diff(labels[order])) + 1
+    for members in np.split(order, cuts):
+        if len(members) == 1:
+            continue
+        sizes = all_sizes[members]
+        starts = np.append(0, np.cumsum(sizes)[:-1])
+        places = np.concatenate([all_places[all_starts[m]:all_starts[m] + all_sizes[m]] for m in members])
         row = np.zeros(len(columns), dtype=np.int32)
-        row[places[starts[i]:starts[i] + sizes[i]]] = 1
-        overlap = np.add.reduceat(row[places], starts)
-        return 100 * overlap >= percent * (sizes + sizes[i] - overlap)
 
-    return join_until_one_rests(len(sets), linked_to)
+        def linked_to(i: int) -> np.ndarray:
+            own = places[starts[i]:starts[i] + sizes[i]]
+            row[own] = 1
+            overlap = np.add.reduceat(row[places], starts)
+            row[own] = 0
+            return 100 * overlap >= percent * (sizes + sizes[i] - overlap)
+
+        labels[members] = members[join_until_one_rests(len(members), linked_to)]
+    return labels
 
 
 def exact_links(members: DataFrame) -> DataFrame:
@@ -194,32 +233,58 @@ def exact_links(members: DataFrame) -> DataFrame:
     return dealt.groupBy("family", "a", "b").applyInPandas(links, "u long, v long")
 
 
+def _row_key(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
+    """``doc, text_hash``: what tells rows apart, also those without ``doc_id`` or with a repeated one."""
+    return [F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("doc"),
+            F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash")]
+
+
+def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The signed rows of ``docs`` with their ``node``, and for each node its component and the component's first row.
+
+    A node is a set of n-grams, so rows that share a ``doc_id`` but not their
+    text are told apart.
+    """
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "signatures")
+    texts = docs.select("doc_id", *_row_key(), "text")
+    map_texts(texts, signature, "n_shingles long, set_hash long, sketch array<long>, bands array<long>").write.parquet(path)
+    signed = spark.read.parquet(path).withColumn("node", F.when(F.col("n_shingles") > 0, F.xxhash64("set_hash", "n_shingles")))
+    reps = signed.filter("node IS NOT NULL").groupBy("node").agg(F.min(F.struct("doc", "text_hash")).alias("rep"))
+    reps = reps.select("node", "rep.doc", "rep.text_hash")
+    distinct = signed.join(reps, ["node", "doc", "text_hash"], "left_semi").dropDuplicates(["node"])
+    families = connected_components(possible_links(distinct.withColumn("rep", F.col("node"))))
+    members = (families.withColumnRenamed("component", "family").join(reps, "node")
+               .join(texts.select("doc", "text_hash", "text"), ["doc", "text_hash"]).dropDuplicates(["node"])
+               .join(distinct.select("node", "n_shingles"), "node")
+               .select("family", F.col("node").alias("doc_id"), "n_shingles", "text"))
+    linked = reps.join(connected_components(exact_links(members)), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    first = linked.groupBy("component").agg(F.min(F.struct("doc", "text_hash")).alias("first"))
+    return signed, linked.join(first, "component").select("node", "first")
+
+
 def near_copy_components(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     The component is named by the smallest ``doc_id`` that is reachable by
-    links. A null or empty text has no n-grams and is linked with nothing. Rows
-    without ``doc_id`` take the component of their set of n-grams, if it has one.
+    links; it is null if no row there has one. A null or empty text has no
+    n-grams and is linked with nothing. Rows that share a ``doc_id`` are
+    compared by their texts, like any others.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    path = run_dir(spark, "signatures")
-    map_texts(texts, signature, "n_shingles long, set_hash long, sketch array<long>, bands array<long>").write.parquet(path)
-    signed = spark.read.parquet(path)
-    reps = (signed.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_hash", "n_shingles")
-            .agg(F.min("doc_id").alias("rep")))
-    distinct = (signed.withColumnRenamed("doc_id", "rep").join(reps, ["rep", "set_hash", "n_shingles"], "left_semi")
-                .dropDuplicates(["rep", "set_hash"]))
-    families = connected_components(possible_links(distinct))
-    members = (families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-               .join(signed.select("doc_id", "n_shingles"), "doc_id").join(texts, "doc_id").filter("n_shingles > 0"))
-    components = connected_components(exact_links(members)).withColumnRenamed("node", "rep")
-    named = reps.join(components, "rep", "left").select("set_hash", "n_shingles", "rep", "component")
-    return (signed.select("doc_id", "n_shingles", "set_hash").join(named, ["set_hash", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "rep", "doc_id").alias("component_id")))
+    signed, nodes = _components(docs)
+    named = F.when(F.col("first.doc") < 2**63 - 1, F.col("first.doc"))
+    return (signed.select("doc_id", "n_shingles", "node").join(nodes, "node", "left")
+            .select("doc_id", "n_shingles", F.coalesce(named, F.col("doc_id").cast("long")).alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest ``doc_id`` of each component, all columns as they were."""
-    dropped = near_copy_components(docs).filter("doc_id != component_id").select(F.col("doc_id").alias("near_copy_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("near_copy_id"), "left_anti")
+    """``docs`` with one row of each component, that of the smallest ``doc_id``, all columns as they were.
+
+    Texts without words are no copies of each other and all stay.
+    """
+    _, nodes = _components(docs)
+    kept = nodes.select("first.*").distinct().select(F.struct("doc", "text_hash").alias("near_copy_key"))
+    worded = F.coalesce(F.regexp_like("text", F.lit(WORD)), F.lit(False))
+    keyed = docs.withColumn("near_copy_key", F.struct(*_row_key()))
+    return (keyed.filter(worded).join(kept, "near_copy_key", "left_semi").dropDuplicates(["near_copy_key"])
+            .unionByName(keyed.filter(~worded)).drop("near_copy_key"))

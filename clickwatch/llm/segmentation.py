@@ -29,8 +29,8 @@ BLANK = "▁"
 # Blanks and the word behind them; a text begins with an added blank.
 UNIT = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-# A worker that remembers this many words forgets them before the next slice of texts.
-REMEMBERED_WORDS = 700_000
+# A worker that has met this many words forgets those that did not occur among them.
+REMEMBERED_WORDS = 100_000
 # A character outside the vocabulary costs this much for each of its bytes.
 BYTE_SCORE = -25.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -61,6 +61,7 @@ class Segmenter:
         self.bytes_of = ({i: p.encode("utf-8", "surrogatepass") for p, (i, _) in pieces.items()}
                          | {i: bytes((b,)) for b, i in enumerate(byte_ids)})
         self.words: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        self.earlier = self.words
         self.split: dict[str, list[str]] = {}
         self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}  # by word: its choices
         table = sorted((_hash(p), i, score) for p, (i, score) in pieces.items())
@@ -126,10 +127,14 @@ class Segmenter:
     def learn(self, texts: list[str]) -> None:
         """Search the words of ``texts`` that are not remembered, those of alike length together."""
         if len(self.words) >= REMEMBERED_WORDS:
-            self.words.clear()
+            self.words, self.earlier = {}, self.words
             self.searched.clear()
         self.split = {text: self.units(text) for text in texts}
         unknown = [w for w in set(chain.from_iterable(self.split.values())) if w not in self.words]
+        for word in unknown:
+            if word in self.earlier:
+                self.words[word] = self.earlier[word]
+        unknown = [w for w in unknown if w not in self.words]
         parts = self.parts(unknown) if unknown else []
         new = sorted({p for p in chain.from_iterable(parts) if p not in self.words}, key=len)
         while new:
@@ -167,15 +172,20 @@ class Segmenter:
         for end in range(1, size + 1):
             edges.append(self._edges(word, end))
             best.append(max(best[start] + score for start, _, score in edges[end]))
-        # Entries: what is lost against the best, suffix score, position, ids behind it.
-        found, queue = [], [(0.0, 0.0, size, ())]
+        # Entries: what is lost against the best, suffix score, position, number; the latter names the piece and what is behind it.
+        found, queue, behind = [], [(0.0, 0.0, size, 0)], [((), -1)]
         while queue and len(found) < self.n_best:
-            _, suffix, at, ids = heapq.heappop(queue)
+            _, suffix, at, number = heapq.heappop(queue)
             if at == 0:
-                found.append((suffix, ids))
+                ids = []
+                while number >= 0:
+                    piece, number = behind[number]
+                    ids.extend(piece)
+                found.append((suffix, tuple(ids)))
                 continue
             for start, piece, score in edges[at]:
-                heapq.heappush(queue, (best[size] - best[start] - score - suffix, suffix + score, start, piece + ids))
+                heapq.heappush(queue, (best[size] - best[start] - score - suffix, suffix + score, start, len(behind)))
+                behind.append((piece, number))
         return found
 
     def choices(self, word: str) -> list[tuple[float, tuple[int, ...]]]:

@@ -20,7 +20,7 @@ WORDS = re.compile(WORD)
 # Rows of one Arrow batch that are turned into Python objects at a time.
 SLICE_ROWS = 256
 # A worker that remembers the hashes of this many words forgets them before it adds more.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 _WORD_HASHES: dict[str, int] = {}
 
 
@@ -55,17 +55,19 @@ def remainder(doc_id: Column, parts: int) -> Column:
 
 
 def map_texts(docs: DataFrame, compute: Callable[[str], tuple], fields: str,
-              prepare: Callable[[list[str]], None] | None = None) -> DataFrame:
+              prepare: Callable[[list[str]], None] | None = None, keep_text: bool = False) -> DataFrame:
     """``docs`` with its column ``text`` replaced by what ``compute`` returns for each text.
 
     ``fields`` is the DDL of the new columns, in the order of the returned
     tuple. A null text is passed as an empty one. All other columns go through
-    as they are. ``prepare`` sees the texts of a slice before ``compute`` does,
+    as they are, and with ``keep_text`` the text does too; only those that have
+    the name of a new column give way to it. ``prepare`` sees the texts of a slice before ``compute`` does,
     for work that is cheaper for many texts at once. Memory is bounded by one
     Arrow batch and a slice of texts.
     """
     added = StructType.fromDDL(fields)
-    kept = [c for c in docs.columns if c != "text"]
+    new_names = {name.lower() for name in added.names} | (set() if keep_text else {"text"})
+    kept = [c for c in docs.columns if c.lower() not in new_names]
     arrow = to_arrow_schema(added)
     schema = StructType([docs.schema[c] for c in kept] + added.fields)
 
@@ -80,4 +82,4 @@ def map_texts(docs: DataFrame, compute: Callable[[str], tuple], fields: str,
                 new = [pa.array([r[i] for r in rows], type=f.type) for i, f in enumerate(arrow)]
                 yield pa.RecordBatch.from_arrays([part.column(c) for c in kept] + new, names=kept + arrow.names)
 
-    return docs.mapInArrow(run, schema)
+    return docs.select(*kept, *["text"][keep_text:]).mapInArrow(run, schema)

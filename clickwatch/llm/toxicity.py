@@ -2,7 +2,8 @@
 
 Multiple-instance learning: every sentence gets a score, and a document is
 toxic if at least one of its sentences is, with the sentence scores combined
-by noisy-or. Training on document labels thereby teaches the sentence scores,
+by noisy-or. Sentences without telling words count little, and all of them
+together have a bound, so that a long text is not toxic by its length. Training on document labels thereby teaches the sentence scores,
 which then locate the offending sentences.
 """
 
@@ -22,8 +23,10 @@ from clickwatch.llm.text import lower_ascii, map_texts
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 TOKEN = re.compile(r"[^\W\d_]+")
+# Sentences whose words raise the base value by less are quiet. Together they add at most QUIET to the noisy-or.
+LEAST_RISE, QUIET = 3.0, 0.1
 # Word weights that a task remembers before it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 def word_key(word: str) -> int:
@@ -51,14 +54,19 @@ class SentenceScorer:
 
     def score(self, text: str) -> tuple[float, int | None, int | None, float]:
         """The document's score, then start, end and score of its worst sentence (null without words)."""
-        safe, worst, start, end = 0.0, -np.inf, None, None
+        safe, quiet, worst, start, end = 0.0, 0.0, -np.inf, None, None
         for m in SENTENCE.finditer(lower_ascii(text)):
             words = set(TOKEN.findall(m.group()))
             if words:
                 z = self.base + self._learned(words)
-                safe += log1p(exp(z)) if z < 30 else z
+                own = log1p(exp(z)) if z < 30 else z
+                if z > self.base + LEAST_RISE:
+                    safe += own
+                else:
+                    quiet += own
                 if z > worst:
                     worst, start, end = z, m.start(), m.end()
+        safe -= QUIET * np.expm1(-quiet / QUIET)
         return float(-np.expm1(-safe)), start, end, float(1 / (1 + np.exp(-worst))) if start is not None else 0.0
 
 
@@ -135,5 +143,8 @@ def fit_sentence_scorer(labelled: DataFrame, documents: int = 5000, least_docume
 
 
 def score_toxicity(docs: DataFrame, scorer: SentenceScorer) -> DataFrame:
-    """``docs`` without ``text``, with ``score`` and the worst sentence: its character span and own score."""
+    """``docs`` without ``text``, with ``score`` and the worst sentence: its character span and own score.
+
+    A text without words, like a null or empty one, has a score of 0 and no worst sentence.
+    """
     return map_texts(docs, scorer.score, "score double, worst_start int, worst_end int, worst_score double")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -367,3 +368,68 @@ def test_segmentations_are_the_best_and_decode_to_the_text(docs):
         assert segmenter.decode(ids) == text
     got = segmentation.segment_texts(docs.select("doc_id", "text"), model)
     assert got.filter("restored AND n_pieces = size(ids)").count() == len(ROWS)
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    text, other = _prose(80), _prose(80)
+    near = text.replace(text.split()[40], "changed")
+    rows = [(5, text), (5, other), (9, near), (None, near + " end"), (None, other + " end"), (None, _prose(50)), (7, None), (7, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.drop_near_copies(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted(
+        (i or 0, t or "") for i, t in (rows[0], rows[1], rows[5], *rows[6:]))
+    ids = [r.component_id for r in near_copies.near_copy_components(docs).filter("n_shingles > 0").collect()]
+    assert sorted(i for i in ids if i) == [5] * 5 and ids.count(None) == 1
+
+
+def test_rows_of_one_template_are_compared_by_their_rare_columns():
+    rng = np.random.default_rng(6)
+    template = np.arange(100, dtype=np.uint64)
+    own = [rng.integers(1000, 2**60, 100, dtype=np.uint64) for _ in range(1500)]
+    sets = [np.unique(np.concatenate([template, o])) for o in own]
+    # Some rows have a near copy, and some of these another.
+    for k in range(0, 60, 3):
+        sets.append(np.unique(np.append(sets[k][:-5], np.uint64(k + 500))))
+        sets.append(np.unique(np.append(sets[-1][:-20], np.uint64(k + 700))))
+    labels = near_copies.block_components(sets)
+    found = {}
+    for i, label in enumerate(labels):
+        found.setdefault(label, set()).add(i)
+    groups = [{k, 1500 + 2 * n, 1501 + 2 * n} for n, k in enumerate(range(0, 60, 3))]
+    assert [g for g in found.values() if len(g) > 1] == groups
+
+
+def test_long_clean_texts_are_not_toxic(spark):
+    # Made-up sentences; one word marks the toxic documents.
+    rows = [(i, ". ".join(_prose(8) for _ in range(5)) + (" vileword." if i % 5 == 0 else "."), int(i % 5 == 0)) for i in range(400)]
+    scorer = toxicity.fit_sentence_scorer(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    clean = " ".join(t for _, t, toxic in rows if not toxic)
+    assert scorer.score(clean * 5)[0] < 0.3 < scorer.score(clean * 5 + " such a vileword")[0]
+    assert scorer.score("")[1] is None
+
+
+def test_sources_come_near_their_targets(spark):
+    sizes = [RNG.choice((3, 10, 60, 300)) for _ in range(240)]
+    rows = [(i % 7 or None, " ".join(["w"] * n) + f" {i}", f"s{i % 4}", 0.5) for i, n in enumerate(sizes)]
+    plan = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, rate double"))
+    taken = {r.source: r.n for r in plan.groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    targets = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(
+        [(r[2], len(r[1].split())) for r in rows], "source string, size long")).collect()}
+    assert all(abs(taken[s] - t) <= 0.05 * t for s, t in targets.items())
+
+
+def test_columns_of_the_input_give_way_to_results(spark):
+    docs = spark.createDataFrame([(1, "some text here", "old", "old")], "doc_id long, text string, Score string, labels string")
+    assert [c.lower() for c in licenses.scan_licenses(docs).columns].count("score") == 1
+    assert toxicity.score_toxicity(docs, toxicity.SentenceScorer(np.zeros(0, np.int64), np.zeros(0), -8.0)).first().score < 0.01
+
+
+def test_long_words_are_segmented_in_bounded_memory():
+    pieces = {p: (i, -1.0 - i / 10) for i, p in enumerate(["a", "b", "ab", "ba", "aba", "▁"])}
+    segmenter = segmentation.Segmenter(pieces, list(range(100, 356)), 3)
+    word = "ab" * 4000
+    tracemalloc.start()
+    found = segmenter.search(word)
+    assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    tracemalloc.stop()
+    assert len(found) == 3 and found[0][0] >= found[1][0] >= found[2][0]
