@@ -16,11 +16,12 @@ from clickwatch.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
+    """Documents whose language can be told; those without a letter or a known n-gram go."""
     filters = language.fit_language_filters(docs)
-    # The text is kept beside the copy that the operator reads.
-    told = language.identify_languages(docs.select(F.struct(*docs.columns).alias("document"), "text"), filters)
-    return told.filter("lang_pred != 'und'").select("document.*")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    told = language.identify_languages(docs.select(others, "text"), filters, keep_text=True)
+    columns = [F.col("text" if c == "text" else f"document.{c}") for c in docs.columns]
+    return told.filter("lang_pred != 'und' AND score > 0").select(*columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
