@@ -350,6 +350,24 @@ SELECT source_file, line_no, reject_reason AS first_reason, remaining AS reject_
 FROM judged
 """
 
+# Windows of six seconds, first counted a second after their end, then with late lines and repaired dead letters.
+CORRECTED_WINDOWS_SQL = REPLAYED_LINES_SQL.rsplit("SELECT", 1)[0] + """,
+every AS (SELECT ip, type = 'click' AS is_click, category_id, event_time AS t, epoch_us(arrived_at) AS arrived FROM cl
+          WHERE reject_reason IS NULL
+          UNION ALL SELECT ip, fixed_topic = 'clicks', category_id, fixed_time, NULL FROM judged WHERE remaining IS NULL),
+placed AS (SELECT *, t - i AS window_start, coalesce(arrived < (t - i + 7) * 1000000, false) AS in_time FROM every, range(6) r(i)),
+counted AS (SELECT ip, window_start, count(*) AS n, count(*) FILTER (WHERE is_click) AS c, count(DISTINCT category_id) AS k,
+                   count(*) FILTER (WHERE in_time) AS old_n, count(*) FILTER (WHERE is_click AND in_time) AS old_c,
+                   count(DISTINCT category_id) FILTER (WHERE in_time) AS old_k FROM placed GROUP BY ALL),
+ratios AS (SELECT *, c / CASE WHEN n > c THEN CAST(n - c AS DOUBLE) ELSE 0.5 END AS ctr,
+                  old_c / CASE WHEN old_n > old_c THEN CAST(old_n - old_c AS DOUBLE) ELSE 0.5 END AS old_ctr FROM counted)
+SELECT ip, CAST(window_start AS BIGINT) AS window_start, CAST(window_start + 6 AS BIGINT) AS window_end, old_n AS old_n_events,
+       n AS n_events, ctr,
+       CASE WHEN old_n > 1000 THEN 'rate' WHEN old_k > 5 THEN 'categories' WHEN old_ctr > 3 THEN 'ratio' END AS old_first_rule,
+       CASE WHEN n > 1000 THEN 'rate' WHEN k > 5 THEN 'categories' WHEN ctr > 3 THEN 'ratio' END AS first_rule
+FROM ratios WHERE n > old_n
+"""
+
 IP_ACTIVITY_SQL = _DEFAULT + """
 SELECT ip, count(*) AS n_events, count(*) FILTER (WHERE topic = 'clicks') AS clicks,
        count(*) FILTER (WHERE topic = 'views') AS views, count(DISTINCT category_id) AS n_categories,

@@ -16,6 +16,7 @@ from clickwatch.functions.times import epoch_seconds_utc
 from clickwatch.functions.times import last_header_text
 from clickwatch.operators import ingest as ing
 from clickwatch.operators import results as res
+from clickwatch.operators.corrections import CHANGE_COLUMNS, all_line_events, first_and_corrected_windows
 from clickwatch.operators.detection import detect_windows
 from clickwatch.operators.records import topic_events
 from clickwatch.session import run_dir
@@ -25,6 +26,7 @@ from clickwatch.sources.event_log import read_event_log, write_event_log as appe
 from clickwatch.sources.events_table import bind_events, wire_line
 from clickwatch.sources.replay import publish_repaired, read_replayed
 from clickwatch.sources.tables import read_table
+from clickwatch.sources.verdicts import StoredVerdicts
 from clickwatch.sources.topics import parquet_topics, routed_to_records, write_topics as write_topic_records
 from clickwatch.plans.results import AS_OF, TTL_S
 
@@ -122,3 +124,16 @@ def replay_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
     publish_repaired(ing.repair_dead_letters(lines, "arrived_at"), out, replay=0)
     return read_replayed(spark, out).select("source_file", "line_no", "first_reason", "reject_reason", "topic", "ip",
                                             "event_time", "body")
+
+
+def correct_verdicts_after_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The windows that late lines and repaired dead letters changed, after the stored verdicts were corrected."""
+    root = run_dir(spark, "corrected")
+    events = all_line_events(read_table(spark, base_dir, "raw_lines"))
+    first_and_corrected_windows(events, DEFAULT_SETTINGS).write.parquet(f"{root}/windows")
+    windows = spark.read.parquet(f"{root}/windows")
+    verdicts = StoredVerdicts(spark, f"{root}/verdicts")
+    verdicts.store(windows.filter("first IS NOT NULL").select("first.*"))
+    gained = windows.filter("n_events > old_n_events")
+    verdicts.correct(gained)
+    return gained.select(*CHANGE_COLUMNS)

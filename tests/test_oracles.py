@@ -29,6 +29,7 @@ PAIRS = [
     (topics.clicks_matched_to_views, ref.CLICKS_WITH_VIEWS_SQL),
     (results.events_blocked_by_bot_table, ref.BLOCKED_EVENTS_SQL),
     (results.compact_result_log, ref.COMPACTED_WRITES_SQL), (outputs.replay_dead_letters, ref.REPLAYED_LINES_SQL),
+    (outputs.correct_verdicts_after_replay, ref.CORRECTED_WINDOWS_SQL),
     (continuous.long_window_bots_stream, ref.LONG_WINDOW_BOTS_SQL),
     (continuous.submitted_jobs_end_to_end, ref.SUBMITTED_WINDOWS_SQL),
 ]
