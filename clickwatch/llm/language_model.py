@@ -11,6 +11,8 @@ found by a successor search. The probabilities of these pairs are quantised to
 16 bits. The levels lie in one file that Spark ships to each machine and that
 its workers map; the shares bound its size. All rarer words and pairs stay in a
 table that grows with the corpus, and are joined to the texts that have them.
+Most pairs of a text are in neither; a bit table of fixed size, shipped beside
+the trie, rules most of them out before the join.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from clickwatch.llm.elias_fano import EliasFano
 from clickwatch.llm.text import SLICE_ROWS, WORDS, lower_ascii, word_hashes
-from clickwatch.session import run_dir
+from clickwatch.session import run_dir, shuffles_removed
 
 # The end of a text is a token of its own, and also the context of the first word.
 END = ""
@@ -38,6 +40,8 @@ END = ""
 WORD_SHARE, PAIR_SHARE = 5e-7, 2e-7
 # Pairs that occur less often say nothing about their context.
 LEAST_PAIRS = 2
+# The bit table has 2 ** BITS entries, 16 MB. With more pairs than that it rules out fewer, and the join does more.
+BITS = 27
 DISCOUNT = 0.5
 # Log probabilities from 0 down to -LOWEST in steps of LOWEST / 65535.
 LOWEST = 13.0
@@ -171,16 +175,36 @@ def _find_repeated(level: EliasFano, wanted: np.ndarray) -> np.ndarray:
     return level.find(distinct)[back]
 
 
-_TRIES: dict[str, NgramTrie] = {}
+_TRIES: dict[str, tuple[NgramTrie, np.ndarray]] = {}
 
 
-def _trie(name: str) -> NgramTrie:
+def _shipped(name: str) -> tuple[NgramTrie, np.ndarray]:
+    """The trie and the bit table of the pairs outside it."""
     if name not in _TRIES:
         _TRIES.clear()
-        _TRIES[name] = NgramTrie.load(SparkFiles.get(name))
+        _TRIES[name] = (NgramTrie.load(SparkFiles.get(name)),
+                        np.memmap(SparkFiles.get(f"{name}-pairs"), dtype=np.uint8, mode="r"))
     return _TRIES[name]
 
 
+def _bit_table(keys: DataFrame) -> np.ndarray:
+    """Bits at the upper ``BITS`` bits of all ``key``."""
+    place = F.shiftrightunsigned("key", 64 - BITS) + 1  # counted from 1, as Spark's bitmaps are
+    parts = (keys.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow())
+    table = np.zeros((1 << BITS) // 8, dtype=np.uint8)
+    for part, bits in zip(parts["part"], parts["bits"]):
+        data = np.frombuffer(bits.as_py(), dtype=np.uint8)
+        start = (part.as_py() - 1) * len(data)
+        table[start:start + len(data)] = data
+    return table
+
+
+def _has_bit(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys >> np.uint64(64 - BITS)
+    return (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _columns(table: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in table.toArrow().columns]
 
@@ -221,11 +245,13 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     path = run_dir(spark, "word-counts")
-    ngram_counts(train).write.parquet(f"{path}/counts")
+    with shuffles_removed(spark):
+        ngram_counts(train).write.parquet(f"{path}/counts")
     counted = spark.read.parquet(f"{path}/counts")
     n, distinct = counted.filter("first IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total = n + 0.5 * (distinct + 1)
-    words, pairs = _model_tables(counted, n, total, path)
+    with shuffles_removed(spark):
+        words, pairs = _model_tables(counted, n, total, path)
 
     hashes, counts, rest = _columns(words.filter("in_trie").select("word", "n", "rest"))
     order = np.argsort(hashes.view(np.uint64))
@@ -241,7 +267,11 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     name = f"ngram-trie-{uuid.uuid4().hex}"
     staged = os.path.join(tempfile.mkdtemp(prefix="ngram-trie-"), name)
     trie.save(staged)
-    spark.sparkContext.addFile(staged)
+    rare_pairs = pairs.filter("NOT in_trie").select(_pair_key("first", "word").alias("key"), F.lit(None).cast("double").alias("base"),
+                                                    F.col("gain").alias("more"))
+    _bit_table(rare_pairs).tofile(f"{staged}-pairs")
+    for file in (staged, f"{staged}-pairs"):
+        spark.sparkContext.addFile(file)
 
     kept = [c for c in docs.columns if c != "text"]
     fields = "n_tokens long, n_known long, base_score double, score double, others array<long>"
@@ -253,9 +283,11 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                 found = [tokens(text or "") for text in part.column("text").to_pylist()]
                 ends = np.cumsum([len(f) for f in found])
                 words = np.concatenate(found)
-                n_known, base, score, known, known_pair = _trie(name).score(words, np.append(0, ends[:-1]))
-                wanted = ~np.stack([known, known_pair], axis=1)
-                keys = np.stack([words, pair_keys(np.roll(words, 1), words)], axis=1)[wanted]
+                trie, outside = _shipped(name)
+                n_known, base, score, known, known_pair = trie.score(words, np.append(0, ends[:-1]))
+                keys = np.stack([words, pair_keys(np.roll(words, 1), words)], axis=1)
+                wanted = np.stack([~known, ~known_pair & _has_bit(outside, keys[:, 1])], axis=1)
+                keys = keys[wanted]
                 others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(wanted.sum(axis=1))[ends - 1]), pa.int32()),
                                                   pa.array(keys.view(np.int64)))
                 new = [pa.array(np.diff(ends, prepend=0)), pa.array(n_known), pa.array(base), pa.array(score), others]
@@ -267,8 +299,7 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{path}/scored"))
     scored = spark.read.parquet(f"{path}/scored")
     rare = (words.filter("NOT in_trie").select(F.col("word").alias("key"), "base", F.log10("rest").alias("more"))
-            .unionByName(pairs.filter("NOT in_trie").select(_pair_key("first", "word").alias("key"), F.lit(None).cast("double").alias("base"),
-                                                            F.col("gain").alias("more"))))
+            .unionByName(rare_pairs))
     others = (scored.select("row", F.explode("others").alias("key")).join(rare, "key")
               .groupBy("row").agg(F.sum("base").alias("rare_base"), F.sum("more").alias("rare_more"),
                                   F.count("base").alias("rare_known")))
