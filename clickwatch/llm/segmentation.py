@@ -30,7 +30,7 @@ BLANK = "▁"
 UNIT = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
 BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 # A worker that has met this many words forgets those that did not occur among them.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 250_000
 # A character outside the vocabulary costs this much for each of its bytes.
 BYTE_SCORE = -25.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -130,13 +130,9 @@ class Segmenter:
             self.words, self.earlier = {}, self.words
             self.searched.clear()
         self.split = {text: self.units(text) for text in texts}
-        unknown = [w for w in set(chain.from_iterable(self.split.values())) if w not in self.words]
-        for word in unknown:
-            if word in self.earlier:
-                self.words[word] = self.earlier[word]
-        unknown = [w for w in unknown if w not in self.words]
+        unknown = self._unknown(set(chain.from_iterable(self.split.values())))
         parts = self.parts(unknown) if unknown else []
-        new = sorted({p for p in chain.from_iterable(parts) if p not in self.words}, key=len)
+        new = sorted(self._unknown(set(chain.from_iterable(parts))), key=len)
         while new:
             # Padded to the longest word of a batch, which bounds its memory.
             count = max(1, min(len(new), 4096, 200_000 // len(new[min(len(new), 4096) - 1])))
@@ -149,6 +145,17 @@ class Segmenter:
         # What is remembered has no reference cycles; the collector need not visit it again and again.
         gc.freeze()
 
+    def _unknown(self, words: set[str]) -> list[str]:
+        """Those of ``words`` that are not remembered. What occurs again stays remembered."""
+        found = []
+        for word in words:
+            if word not in self.words:
+                if word in self.earlier:
+                    self.words[word] = self.earlier[word]
+                else:
+                    found.append(word)
+        return found
+
     def parts(self, words: list[str]) -> list[list[str]]:
         """Each word cut wherever no piece reaches across. Words share such parts, each of which is searched once."""
         text = "".join(words)
