@@ -386,3 +386,27 @@ SELECT category_id, CAST(t - t % 3600 AS BIGINT) AS hour, count(*) FILTER (WHERE
        count(*) FILTER (WHERE topic = 'views' AND NOT flagged) AS clean_views
 FROM marked GROUP BY 1, 2
 """
+
+TABLE_HISTORY_SQL = """
+WITH last_at_once AS (
+  SELECT namespace, table_name, ip, CASE table_name WHEN 'ctr' THEN ctr END AS ctr, epoch_us(written_at) AS us
+  FROM result_writes WHERE table_name IN ('ctr', 'bots') AND ip IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY namespace, table_name, ip, written_at ORDER BY write_id DESC) = 1),
+marked AS (SELECT *, lead(us) OVER w AS next_us,
+                  coalesce(lag(us) OVER w + 600000000 >= us AND lag(ctr) OVER w IS NOT DISTINCT FROM ctr, false) AS goes_on
+           FROM last_at_once WINDOW w AS (PARTITION BY namespace, table_name, ip ORDER BY us)),
+numbered AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END)
+                         OVER (PARTITION BY namespace, table_name, ip ORDER BY us) AS nth FROM marked)
+SELECT namespace, table_name, ip, first(ctr) AS ctr, make_timestamp(min(us)) AS valid_from,
+       make_timestamp(max(least(us + 600000000, coalesce(next_us, us + 600000000)))) AS valid_to
+FROM numbered GROUP BY namespace, table_name, ip, nth
+"""
+
+VISITS_SQL = f"""
+WITH {_topic_events_cte()},
+marked AS (SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY ip ORDER BY t) < 600 THEN 0 ELSE 1 END AS begins FROM ev),
+numbered AS (SELECT *, sum(begins) OVER (PARTITION BY ip ORDER BY t RANGE UNBOUNDED PRECEDING) AS nth FROM marked)
+SELECT ip, min(t) AS visit_start, max(t) AS visit_end, count(*) FILTER (WHERE topic = 'clicks') AS clicks,
+       count(*) FILTER (WHERE topic = 'views') AS views, count(DISTINCT category_id) AS n_categories
+FROM numbered GROUP BY ip, nth
+"""

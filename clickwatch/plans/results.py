@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwatch.operators import results as res
+from clickwatch.operators.history import table_history
 from clickwatch.operators.records import topic_events
 from clickwatch.session import run_dir
 from clickwatch.sources.batch_log import BatchLog
@@ -70,6 +71,11 @@ def store_write_lag(spark: SparkSession, base_dir: str, late_s: int = 30) -> Dat
     return res.store_write_lag(_writes(spark, base_dir), late_s)
 
 
+def result_table_history(spark: SparkSession, base_dir: str, ttl_s: int = TTL_S) -> DataFrame:
+    """From when to when each row of the ratio and bot tables was there to read, and with which ratio."""
+    return table_history(_writes(spark, base_dir), ttl_s)
+
+
 def events_blocked_by_bot_table(spark: SparkSession, base_dir: str, namespace: str = "dstream",
                                 ttl_s: int = TTL_S) -> DataFrame:
     """Every click and view, and whether an ad server that reads the bot table would have turned it away."""

@@ -30,6 +30,7 @@ PAIRS = [
     (results.events_blocked_by_bot_table, ref.BLOCKED_EVENTS_SQL),
     (results.compact_result_log, ref.COMPACTED_WRITES_SQL), (outputs.replay_dead_letters, ref.REPLAYED_LINES_SQL),
     (outputs.correct_verdicts_after_replay, ref.CORRECTED_WINDOWS_SQL),
+    (results.result_table_history, ref.TABLE_HISTORY_SQL),
     (continuous.long_window_bots_stream, ref.LONG_WINDOW_BOTS_SQL),
     (continuous.submitted_jobs_end_to_end, ref.SUBMITTED_WINDOWS_SQL),
 ]
