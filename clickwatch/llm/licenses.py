@@ -22,7 +22,24 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-_GPL = "licensed under the [terms of the] gnu [lesser] [affero] general public license "
+# The three GNU licenses: label, the word that sets the name apart, and the versions of each.
+_GNU = (("gpl", "", ("2", "3")), ("lgpl", "lesser ", ("2", "2.1", "3")), ("agpl", "affero ", ("3",)))
+
+
+def _gnu_templates() -> tuple[tuple[str, str], ...]:
+    """Templates of the notices with and without a version, and of the notice that stands in source files."""
+    found = []
+    for label, kind, versions in _GNU:
+        name = f"gnu {kind}general public license"
+        found.append((f"{label}-notice", f"licensed under the [terms of the] {name}"))
+        for version in versions:
+            words = version.replace(".", " ")
+            found += [(f"{label}-{version}-notice", f"licensed under the [terms of the] {name} {v}{words}") for v in ("version ", "v")]
+        found.append((f"{label}-text", "{8} is free software you can redistribute it and or modify it under the terms of the "
+                                       f"{name} as published by the free software foundation"))
+    return tuple(found)
+
+
 _CC = "licensed under [a] [the] cc by "
 _BSD_CONDITIONS = (
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
@@ -56,13 +73,7 @@ TEMPLATES = (
                  "otherwise arising from out of or in connection with the software or the use or other dealings in the "
                  "software"),
     ("apache-2.0-notice", "licensed under the [terms of the] apache license [version] 2 0"),
-    ("gpl-notice", _GPL),
-    ("gpl-2-notice", _GPL + "version 2"),
-    ("gpl-2-notice", _GPL + "v2"),
-    ("gpl-3-notice", _GPL + "version 3"),
-    ("gpl-3-notice", _GPL + "v3"),
-    ("gpl-text", "{8} is free software you can redistribute it and or modify it under the terms of the gnu [lesser] "
-                 "[affero] general public license as published by the free software foundation"),
+    *_gnu_templates(),
     ("bsd-2-text", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("bsd-3-text", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
     ("isc-text", "permission to use copy modify and [or] distribute this software for any purpose with or without fee is "
@@ -175,7 +186,11 @@ class LicenseScanner:
         words = WORD.findall(lower_ascii(text))
         base, notices = [], []
         for place in self.places(words):
-            (base if place[3] else notices).append(place)
+            if place[3]:
+                base.append(place)
+            elif not notices or place[2] > notices[-1][2]:
+                # Otherwise it is only the rest of the notice before it.
+                notices.append(place)
         starts = [p[0] for p in base]
         base_labels = {p[1] for p in base}
         labels = base_labels | {p[1] for p in notices}

@@ -191,9 +191,11 @@ def test_license_templates(docs):
     assert scan("Released under the MIT License.")[:6] == (5, 1, 3, 3, "mit", "mit,mit-notice")
     assert scan("an mit, license; MIT license apache-license")[1:5] == (3, 1, 5, "apache,mit")
     assert scan("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "Lesser General Public License as published by the Free Software Foundation")[5] == "gpl,gpl-text"
+                "Lesser General Public License as published by the Free Software Foundation")[5] == "gpl,lgpl-text"
     assert scan("this is free software you can redistribute it and modify it")[5:7] == ("", 0.0)
     assert scan("") == (0, 0, None, None, "", "", 0.0, [])
+    assert [n["start"] for n in scan("Released under the MIT License. Under the MIT license")[7]] == [0, 5]
+
     automaton = licenses.TokenAutomaton("a [b c] {2} d")
     for text, end in (("a d", 2), ("a b c d", 4), ("a x y d", 4), ("a b d", 3), ("a x y z d", None), ("b d", None)):
         assert automaton.match(text.split(), 0) == end
@@ -204,6 +206,9 @@ def test_license_templates(docs):
     ("licensed under the GNU General Public License, version 3.", "gpl,gpl-3-notice"),
     ("licensed under the GNU General Public License v2", "gpl,gpl-2-notice"),
     ("licensed under the GNU General Public License.", "gpl,gpl-notice"),
+    ("licensed under the GNU Affero General Public License, version 3", "agpl-3-notice,gpl"),
+    ("licensed under the terms of the GNU Lesser General Public License version 2.1", "gpl,lgpl-2.1-notice"),
+    ("licensed under the GNU Lesser General Public License", "gpl,lgpl-notice"),
     ("Licensed under CC BY-NC 4.0.", "cc-by-nc-notice"),
     ("Licensed under CC BY-NC-ND 4.0.", "cc-by-nc-nd-notice"),
     ("Licensed under CC BY 4.0.", "cc-by-notice"),
