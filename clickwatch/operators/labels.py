@@ -118,7 +118,7 @@ PRIOR_LABELS = 5.0
 def traffic_features(events: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per-ip features from traffic alone (never from the address text)."""
     totals = events.groupBy("ip").agg(
-        F.count("*").alias("n"), F.sum("click").alias("clicks"),
+        F.sum(F.col("click") + F.col("view")).alias("n"), F.sum("click").alias("clicks"),
         F.countDistinct("category_id").alias("cats"),
         (F.max("event_time") - F.min("event_time") + F.lit(1)).alias("span"))
     peaks = verdicts.groupBy("ip").agg(

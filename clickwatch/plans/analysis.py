@@ -10,8 +10,7 @@ from clickwatch.operators import reports as rep
 from clickwatch.operators import sketches
 from clickwatch.operators.detection import detect_windows, flagged_windows
 from clickwatch.operators.groups import coordinated_groups
-from clickwatch.operators.records import second_counts
-from clickwatch.plans.topics import events_from_topics
+from clickwatch.plans.topics import counted_events, events_from_topics
 from clickwatch.settings import DEFAULT_SETTINGS
 from clickwatch.sources.tables import read_table
 
@@ -48,14 +47,13 @@ def topic_record_defects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ip_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One profile line per ip over the whole input."""
-    events = second_counts(events_from_topics(spark, base_dir))
+    events = counted_events(spark, base_dir)
     return rep.ip_activity_summary(events, detect_windows(events, S))
 
 
 def category_click_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per category and hour, with and without flagged ip windows."""
-    # Every event has an ip; saying so here gives both uses of the counts the same plan.
-    events = second_counts(events_from_topics(spark, base_dir).filter(F.col("ip").isNotNull()))
+    events = counted_events(spark, base_dir)
     return rep.category_click_rates(events, flagged_windows(events, S), S.zero_views)
 
 
@@ -92,7 +90,7 @@ def threshold_fit_from_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bot_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leave-one-out bot score per labeled ip with traffic."""
-    events = events_from_topics(spark, base_dir)
+    events = counted_events(spark, base_dir)
     features = lab.traffic_features(events, detect_windows(events, S))
     return lab.leave_one_out_scores(features, read_table(spark, base_dir, "ip_labels"))
 
@@ -114,5 +112,5 @@ def heavy_hitter_ips_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def first_flag_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     """How long after its first event each flagged ip is first flagged."""
-    events = events_from_topics(spark, base_dir)
+    events = counted_events(spark, base_dir)
     return rep.first_flag_delay(events, flagged_windows(events, S))

@@ -410,3 +410,73 @@ SELECT ip, min(t) AS visit_start, max(t) AS visit_end, count(*) FILTER (WHERE to
        count(*) FILTER (WHERE topic = 'views') AS views, count(DISTINCT category_id) AS n_categories
 FROM numbered GROUP BY ip, nth
 """
+
+TAGGED_LINES_SQL = "SELECT source_file, line_no, value, source_file AS file_path, 'adlog' AS source FROM raw_lines"
+
+LINE_KEYS_SQL = f"WITH {LINES_CTE} SELECT source_file, line_no, ip AS key FROM cl WHERE is_object"
+
+LINE_TYPES_SQL = f"WITH {LINES_CTE} SELECT source_file, line_no, coalesce(type, 'none') AS type FROM cl WHERE is_object"
+
+WRITTEN_TOPICS_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, CASE type WHEN 'click' THEN 'clicks' ELSE 'views' END AS topic, ip AS key,
+       CAST(event_time AS VARCHAR) AS time_header FROM cl WHERE reject_reason IS NULL
+"""
+
+MERGED_TOPICS_SQL = """
+SELECT topic, "partition", "offset", key, value FROM topic_records WHERE topic IN ('clicks', 'views')
+"""
+
+DECODED_RECORDS_SQL = f"""
+WITH {_topic_events_cte()} SELECT topic, "partition", "offset", ip AS key, t AS event_time FROM re
+"""
+
+INDICATORS_SQL = """
+SELECT topic, "partition", "offset", key AS ip, CAST(topic = 'clicks' AS BIGINT) AS click,
+       CAST(topic = 'views' AS BIGINT) AS view FROM topic_records WHERE key IS NOT NULL
+"""
+
+REPEATED_RECORDS_SQL = """
+SELECT topic, key, value, count(*) AS n_copies FROM topic_records GROUP BY topic, key, value, headers HAVING count(*) > 1
+"""
+
+RECORD_DEFECTS_SQL = f"""
+WITH {_topic_events_cte()},
+contents AS (SELECT topic, "partition", count(*) AS n
+             FROM (SELECT DISTINCT topic, "partition", key, value, headers FROM topic_records) GROUP BY ALL),
+counts AS (SELECT topic, "partition", count(*) AS n_records, count(*) FILTER (WHERE ip IS NULL) AS null_key,
+                  count(*) FILTER (WHERE category_id IS NULL) AS no_category,
+                  count(*) FILTER (WHERE ip IS NULL OR category_id IS NULL OR t IS NULL) AS n_skipped
+           FROM re GROUP BY ALL)
+SELECT counts.*, n_records - n AS n_repeats FROM counts JOIN contents USING (topic, "partition")
+"""
+
+TOP_FLAGGED_SQL = f"""
+SELECT row_number() OVER (ORDER BY count(*) DESC, ip) AS rank, ip, count(*) AS n_flagged,
+       min(window_end) AS first_window_end, max(window_end) AS last_window_end
+FROM ({BOT_WINDOWS_SQL}) GROUP BY ip ORDER BY rank LIMIT 100
+"""
+
+RULE_HITS_SQL = f"""
+WITH hits AS (SELECT ip, first_rule, [n_events > 1000, n_categories > 5, ctr > 3] AS holds FROM ({ALL_VERDICTS_SQL})),
+named AS (SELECT ip, first_rule, unnest(['rate', 'categories', 'ratio']) AS rule, unnest(holds) AS held,
+                 len(list_filter(holds, lambda h: h)) AS n_held FROM hits)
+SELECT rule, count(*) FILTER (WHERE held) AS n_windows, count(*) FILTER (WHERE held AND n_held = 1) AS n_only,
+       count(*) FILTER (WHERE first_rule = rule) AS n_first, count(DISTINCT ip) FILTER (WHERE held) AS n_ips
+FROM named GROUP BY rule
+"""
+
+LIVE_BY_WRITE_TIME_SQL = """
+SELECT namespace, ip, make_timestamp(max(epoch_us(written_at))) AS last_written_at,
+       make_timestamp(max(epoch_us(written_at)) + 600000000) AS expires_at
+FROM result_writes WHERE table_name = 'bots' AND ip IS NOT NULL AND epoch_us(written_at) <= 1772416800000000
+  AND epoch_us(written_at) + 600000000 > 1772416800000000 GROUP BY namespace, ip
+"""
+
+FIRST_FLAG_DELAY_SQL = f"""
+WITH {_topic_events_cte()},
+seen AS (SELECT ip, min(t) AS first_seen FROM ev GROUP BY ip),
+flagged AS (SELECT ip, min(window_end) AS first_flagged_window_end, count(*) AS n_flagged FROM ({BOT_WINDOWS_SQL}) GROUP BY ip)
+SELECT ip, first_seen, first_flagged_window_end, first_flagged_window_end - first_seen AS delay_s, n_flagged
+FROM flagged JOIN seen USING (ip)
+"""

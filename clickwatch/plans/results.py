@@ -88,9 +88,18 @@ def events_blocked_by_bot_table(spark: SparkSession, base_dir: str, namespace: s
 def compact_result_log(spark: SparkSession, base_dir: str, cutoff: int = AS_OF, ttl_s: int = TTL_S) -> DataFrame:
     """The stored log of both result tables, replaced by its compacted form and read back.
 
-    The new form is committed as a whole: a reader sees the log of before or of after.
+    Both forms are versions of one stored log. The new one is committed as a
+    whole: a reader sees the log of before or of after.
     """
     log = BatchLog(spark, run_dir(spark, "result-log"))
     writes = _writes(spark, base_dir)
-    log.write(0, {"writes": res.compact_writes(writes, cutoff, ttl_s).withColumnRenamed("batch_id", "stream_batch")})
-    return log.read_last("writes").withColumnRenamed("stream_batch", "batch_id").select(*writes.columns)
+
+    def store(version: int, rows: DataFrame) -> None:
+        log.write(version, {"writes": rows.withColumnRenamed("batch_id", "stream_batch")})
+
+    def stored() -> DataFrame:
+        return log.read_last("writes").withColumnRenamed("stream_batch", "batch_id").select(*writes.columns)
+
+    store(0, writes)
+    store(1, res.compact_writes(stored(), cutoff, ttl_s))
+    return stored()

@@ -29,6 +29,12 @@ def events_from_topics(spark: SparkSession, base_dir: str, clock: str = "event")
     return rec.topic_events(_records(spark, base_dir), clock=clock)
 
 
+def counted_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid records counted by ip, second and category, for queries that use them more than once."""
+    # Every event has an ip; saying so here gives all uses of the counts the same plan.
+    return rec.second_counts(events_from_topics(spark, base_dir).filter(F.col("ip").isNotNull()))
+
+
 def _profiles(spark: SparkSession, base_dir: str, settings: DetectionSettings = DEFAULT_SETTINGS,
               clock: str = "event", sets: bool = False) -> DataFrame:
     return detect_windows(events_from_topics(spark, base_dir, clock), settings, need_categories=sets)
@@ -140,7 +146,7 @@ def arrival_time_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def verdicts_per_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged ip windows under every settings profile, tagged with the profile."""
     profiles = load_profiles(read_table(spark, base_dir, "rule_profiles"))
-    return multi_profile_windows(events_from_topics(spark, base_dir), profiles)
+    return multi_profile_windows(counted_events(spark, base_dir), profiles)
 
 
 def long_window_bots(spark: SparkSession, base_dir: str) -> DataFrame:

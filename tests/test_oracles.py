@@ -31,6 +31,13 @@ PAIRS = [
     (results.compact_result_log, ref.COMPACTED_WRITES_SQL), (outputs.replay_dead_letters, ref.REPLAYED_LINES_SQL),
     (outputs.correct_verdicts_after_replay, ref.CORRECTED_WINDOWS_SQL),
     (results.result_table_history, ref.TABLE_HISTORY_SQL),
+    (ingest.tag_source_lines, ref.TAGGED_LINES_SQL), (ingest.promote_key, ref.LINE_KEYS_SQL),
+    (ingest.promote_type, ref.LINE_TYPES_SQL), (outputs.write_topics, ref.WRITTEN_TOPICS_SQL),
+    (topics.merge_topics, ref.MERGED_TOPICS_SQL), (topics.read_topics, ref.DECODED_RECORDS_SQL),
+    (topics.event_indicators, ref.INDICATORS_SQL), (analysis.repeated_records, ref.REPEATED_RECORDS_SQL),
+    (analysis.topic_record_defects, ref.RECORD_DEFECTS_SQL), (analysis.top_flagged_ips, ref.TOP_FLAGGED_SQL),
+    (analysis.rule_hit_summary, ref.RULE_HITS_SQL), (results.live_bots_by_write_time, ref.LIVE_BY_WRITE_TIME_SQL),
+    (analysis.first_flag_delay, ref.FIRST_FLAG_DELAY_SQL),
     (continuous.long_window_bots_stream, ref.LONG_WINDOW_BOTS_SQL),
     (continuous.submitted_jobs_end_to_end, ref.SUBMITTED_WINDOWS_SQL),
 ]
