@@ -179,6 +179,29 @@ ev AS (SELECT ip, CASE type WHEN 'click' THEN 'clicks' ELSE 'views' END AS topic
               event_time AS t FROM cl WHERE reject_reason IS NULL)""",
 ) + f"SELECT {_FLAGSHIP_COLS} FROM pr WHERE first_rule IS NOT NULL"
 
+# Each log file is a batch of its own; its watermark is the greatest event time of all earlier files less five seconds.
+_JUDGED_LINES_CTE = LINES_CTE + """,
+near AS (SELECT source_file, line_no, ip, type, category_id, event_time, event_time - event_time % 10 + 10 AS end_s
+         FROM cl WHERE reject_reason IS NULL AND event_time <= floor(epoch_us(arrived_at) / 1000000) + 3600),
+files AS (SELECT source_file, max(arrived_at) AS arrived_at FROM raw_lines GROUP BY source_file),
+tops AS (SELECT source_file, max(event_time) AS top FROM near GROUP BY source_file),
+marks AS (SELECT source_file, max(top) OVER (ORDER BY arrived_at, source_file
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5 AS watermark
+          FROM files LEFT JOIN tops USING (source_file)),
+judged AS (SELECT * FROM near JOIN marks USING (source_file))"""
+
+LATE_LINES_SQL = f"""
+WITH {_JUDGED_LINES_CTE}
+SELECT source_file, line_no, ip, event_time, end_s AS window_end, watermark FROM judged WHERE end_s <= watermark
+"""
+
+TUMBLING_PROFILES_SQL = _profiles_sql(
+    10, 10, 1000, 5, 3.0, 0.5,
+    events_cte=_JUDGED_LINES_CTE + """,
+ev AS (SELECT ip, CASE type WHEN 'click' THEN 'clicks' ELSE 'views' END AS topic, category_id,
+              event_time AS t FROM judged WHERE watermark IS NULL OR end_s > watermark)""",
+) + f"SELECT {_FLAGSHIP_COLS} FROM pr"
+
 # Valid lines counted at their arrival, with the thresholds of the profile "strict_1min".
 SUBMITTED_WINDOWS_SQL = _profiles_sql(
     60, 10, 300, 4, 2.0, 0.5,
