@@ -21,6 +21,7 @@ import re
 from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickwatch.llm.text import map_texts
@@ -58,9 +59,12 @@ class Segmenter:
         self.joined = np.zeros((len(members) + 1,) * 2, dtype=bool)
         for a, b in pairs:
             self.joined[self.kinds[a], self.kinds[b]] = True
-        self.bytes_of = ({i: p.encode("utf-8", "surrogatepass") for p, (i, _) in pieces.items()}
-                         | {i: bytes((b,)) for b, i in enumerate(byte_ids)})
-        self.words: dict[str, tuple[tuple[int, ...], float, float]] = {}
+        bytes_of = ({i: p.encode("utf-8", "surrogatepass") for p, (i, _) in pieces.items()}
+                    | {i: bytes((b,)) for b, i in enumerate(byte_ids)})
+        self.bytes_of = pa.array([bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)], pa.large_binary())
+        self.byte_numbers = np.array(byte_ids, dtype=np.int32)
+        # By word: its ids as the bytes of an int32 array, which take a tenth of the memory of numbers.
+        self.words: dict[str, tuple[bytes, float, float]] = {}
         self.earlier = self.words
         self.split: dict[str, list[str]] = {}
         self.searched: dict[str, list[tuple[float, tuple[int, ...]]]] = {}  # by word: its choices
@@ -116,13 +120,23 @@ class Segmenter:
             piece[:, end] = np.where(known[row, choice], self.ids[at[row, choice]], -1)
             first[row, choice] = -np.inf
             second[:, end] = np.maximum(first.max(axis=1), (second[:, end - lengths] + score).max(axis=1))
-        for i, (word, steps, pieces) in enumerate(zip(words, back.tolist(), piece.tolist())):
-            at, path = len(word), []
-            while at:
-                path.append((pieces[at],) if pieces[at] >= 0 else self._bytes(word[at - 1]))
-                at -= steps[at]
-            top = float(best[i, len(word)])
-            self.words[word] = tuple(chain.from_iterable(reversed(path))), top, top - float(second[i, len(word)])
+        # All words are followed back from their ends together; the pieces on their paths then lie in order.
+        lengths = np.array([len(w) for w in words])
+        path, left, at = np.zeros(codes.shape, dtype=bool), row, lengths
+        while len(left):
+            path[left, at - 1] = True
+            at = at - back[left, at]
+            left, at = left[at > 0], at[at > 0]
+        ids, owner, unknown = piece[:, 1:][path], np.nonzero(path)[0], piece[:, 1:][path] < 0
+        if unknown.any():
+            characters = codes[path][unknown].tobytes().decode("utf-32-le", "surrogatepass")
+            count = np.where(unknown, bytes_of[path], 1)
+            ids, owner, unknown = np.repeat(ids, count), np.repeat(owner, count), np.repeat(unknown, count)
+            ids[unknown] = self.byte_numbers[np.frombuffer(characters.encode("utf-8", "surrogatepass"), dtype=np.uint8)]
+        data, ends = ids.tobytes(), (np.searchsorted(owner, row, side="right") * ids.itemsize).tolist()
+        top = best[row, lengths]
+        for word, start, end, score, gap in zip(words, [0, *ends], ends, top.tolist(), (top - second[row, lengths]).tolist()):
+            self.words[word] = data[start:end], score, gap
 
     def learn(self, texts: list[str]) -> None:
         """Search the words of ``texts`` that are not remembered, those of alike length together."""
@@ -141,19 +155,18 @@ class Segmenter:
         for word, own in zip(unknown, parts):
             if len(own) > 1:
                 ids, scores, gaps = zip(*[self.words[p] for p in own])
-                self.words[word] = tuple(chain.from_iterable(ids)), math.fsum(scores), min(gaps)
+                self.words[word] = b"".join(ids), math.fsum(scores), min(gaps)
         # What is remembered has no reference cycles; the collector need not visit it again and again.
         gc.freeze()
 
     def _unknown(self, words: set[str]) -> list[str]:
         """Those of ``words`` that are not remembered. What occurs again stays remembered."""
         found = []
-        for word in words:
-            if word not in self.words:
-                if word in self.earlier:
-                    self.words[word] = self.earlier[word]
-                else:
-                    found.append(word)
+        for word in words.difference(self.words):
+            if word in self.earlier:
+                self.words[word] = self.earlier[word]
+            else:
+                found.append(word)
         return found
 
     def parts(self, words: list[str]) -> list[list[str]]:
@@ -200,21 +213,22 @@ class Segmenter:
 
         Of equally good ones the remembered one comes first.
         """
-        best, top, _ = self.words[word]
+        ids, top, _ = self.words[word]
+        best = tuple(np.frombuffer(ids, dtype=np.int32).tolist())
         others = [(max(0.0, top - score), ids) for score, ids in self.search(word) if ids != best]
         return [(0.0, best)] + others[:self.n_best - 1]
 
-    def encode(self, text: str) -> tuple[list[int], list[dict]]:
+    def encode(self, text: str) -> tuple[np.ndarray, list[dict]]:
         """The ids of the best segmentation and all ``n_best`` ones, each as its score and changes to the best.
 
         A change names the number of a word and its other ids. An empty text
         has no pieces and one segmentation of score 0.
         """
         if not text:
-            return [], [{"score": 0.0, "changes": []}]
+            return np.zeros(0, dtype=np.int32), [{"score": 0.0, "changes": []}]
         words = self.split[text]
         units = [self.words[w] for w in words]
-        ids = list(chain.from_iterable([u[0] for u in units]))
+        ids = np.frombuffer(b"".join([u[0] for u in units]), dtype=np.int32)
         # Only the words with the cheapest second choice can differ in the best segmentations of the whole text.
         choices = [(0.0, ())]
         for gap, i in heapq.nsmallest(self.n_best - 1, zip([u[2] for u in units], range(len(units)))):
@@ -228,10 +242,13 @@ class Segmenter:
         return ids, [{"score": total - lost, "changes": [{"word": i, "ids": list(own)} for i, own in changes]}
                      for lost, changes in choices]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation."""
-        data = b"".join(map(self.bytes_of.__getitem__, ids))
-        return data.decode("utf-8", "surrogatepass").replace(BLANK, " ")[1:]
+        if not len(ids):
+            return ""
+        # The bytes of the taken pieces lie one behind the other.
+        data = self.bytes_of.take(pa.array(ids)).buffers()[2]
+        return str(data, "utf-8", "surrogatepass").replace(BLANK, " ")[1:]
 
 
 def load_pieces(model_file: str) -> tuple[dict[str, tuple[int, float]], list[int]]:

@@ -438,3 +438,17 @@ def test_long_words_are_segmented_in_bounded_memory():
     assert tracemalloc.get_traced_memory()[1] < 60_000_000
     tracemalloc.stop()
     assert len(found) == 3 and found[0][0] >= found[1][0] >= found[2][0]
+
+
+def test_remembered_words_take_little_memory():
+    letters = "abcdefghij▁"
+    pieces = {p: (i, -3.0 * len(p)) for i, p in enumerate([*letters, *(a + b for a in letters for b in letters)], start=1000)}
+    segmenter = segmentation.Segmenter(pieces, list(range(256)), 2)
+    # Made-up words of 20 letters.
+    text = " ".join("".join(RNG.choices("abcdefghij", k=20)) for _ in range(20_000))
+    tracemalloc.start()
+    segmenter.learn([text])
+    segmenter.split.clear()
+    taken = tracemalloc.get_traced_memory()[0] / len(segmenter.words)
+    tracemalloc.stop()
+    assert taken < 600
