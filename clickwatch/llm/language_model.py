@@ -252,6 +252,8 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     total = n + 0.5 * (distinct + 1)
     with shuffles_removed(spark):
         words, pairs = _model_tables(counted, n, total, path)
+    # The model tables have all that is needed of the counts, whose disk space the scores can use.
+    spark.createDataFrame([], counted.schema).write.mode("overwrite").parquet(f"{path}/counts")
 
     hashes, counts, rest = _columns(words.filter("in_trie").select("word", "n", "rest"))
     order = np.argsort(hashes.view(np.uint64))

@@ -452,3 +452,10 @@ def test_remembered_words_take_little_memory():
     taken = tracemalloc.get_traced_memory()[0] / len(segmenter.words)
     tracemalloc.stop()
     assert taken < 600
+
+
+def test_counts_give_way_to_the_model(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(language_model, "run_dir", lambda spark, name: str(tmp_path / name))
+    texts = spark.createDataFrame([(1, "a b a b"), (2, "a b")], "doc_id long, text string")
+    assert language_model.score_texts(texts, texts).count() == 2
+    assert spark.read.parquet(str(tmp_path / "word-counts" / "counts")).count() == 0
