@@ -108,8 +108,8 @@ def lines_to_live_tables(spark: SparkSession, base_dir: str, as_of: int = AS_OF,
     ingested.filter(F.col("reject_reason").isNotNull()).select("source_file", "line_no", "reject_reason", "raw") \
         .write.parquet(f"{root}/dead_letters")
     write_topic_records(routed_to_records(ingested.filter(F.col("reject_reason").isNull())), f"{root}/topics")
-    events = topic_events(parquet_topics(spark, f"{root}/topics"))
-    scored = detect_windows(events, DEFAULT_SETTINGS)
+    records = parquet_topics(spark, f"{root}/topics")
+    scored = detect_windows(topic_events(records), DEFAULT_SETTINGS, n_events=records.count())
     scored.select("ip", "ctr", "window_end", "is_bot").write.parquet(f"{root}/windows")
     live = res.live_filter(as_of, ttl_s)
     ratios = spark.read.parquet(f"{root}/windows").filter(live)
