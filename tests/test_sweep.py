@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from clickwatch.operators.detection import detect_windows
-from clickwatch.operators.profiles import aggregate_windows, add_ratio, expand_segments, sweep_segments
+from clickwatch.operators.profiles import WINDOW_TASKS, aggregate_windows, add_ratio, expand_segments, sweep_segments
 from clickwatch.operators.rules import bot_verdict
 from clickwatch.settings import DEFAULT_SETTINGS
 
@@ -41,3 +41,9 @@ def test_flagged_only_sweep_matches_filter(spark):
     fast = detect_windows(ev, settings, flagged_only=True).select(*COLS, "first_rule")
     assert full.count() > 0
     assert full.exceptAll(fast).count() == 0 and fast.exceptAll(full).count() == 0
+
+
+def test_chunks_of_long_windows_stay_in_their_tasks(spark):
+    # Spark would join the tasks, because it does not know how many changes the events make.
+    settings = DEFAULT_SETTINGS.replace(window_s=600, slide_s=1)
+    assert sweep_segments(_random_events(spark, 3), settings).rdd.getNumPartitions() >= WINDOW_TASKS
