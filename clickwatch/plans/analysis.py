@@ -11,6 +11,7 @@ from clickwatch.operators import sketches
 from clickwatch.operators.detection import detect_windows, flagged_windows
 from clickwatch.operators.groups import coordinated_groups
 from clickwatch.plans.topics import counted_events, events_from_topics
+from clickwatch.session import run_dir, shuffles_removed
 from clickwatch.settings import DEFAULT_SETTINGS
 from clickwatch.sources.tables import read_table
 
@@ -91,8 +92,11 @@ def threshold_fit_from_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def bot_score_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leave-one-out bot score per labeled ip with traffic."""
     events = counted_events(spark, base_dir)
-    features = lab.traffic_features(events, detect_windows(events, S))
-    return lab.leave_one_out_scores(features, read_table(spark, base_dir, "ip_labels"))
+    # Stored, one row for each ip, because the model reads them three times.
+    path = run_dir(spark, "traffic-features")
+    with shuffles_removed(spark):
+        lab.traffic_features(events, detect_windows(events, S)).write.parquet(path)
+    return lab.leave_one_out_scores(spark.read.parquet(path), read_table(spark, base_dir, "ip_labels"))
 
 
 def active_ips_approx(spark: SparkSession, base_dir: str) -> DataFrame:
