@@ -34,3 +34,9 @@ def test_body_keeps_last_duplicate_and_nesting(spark):
     df = spark.createDataFrame([(line,), ('{"ip":"x"}',)], "v string")
     bodies = [json.loads(r[0]) for r in df.select(object_without_keys(F.col("v"), ["ip", "unix_time"])).collect()]
     assert bodies == [{"x": {"y": [1, {"z": 2}]}, "category_id": 7}, {}]
+
+
+def test_body_parses_an_object_once(spark):
+    body = str(object_without_keys(F.col("v"), ["ip"]))
+    # What stands before this closing brace is for objects with very long numbers.
+    assert body.split("'}')")[-1].count("from_json(") == 1
